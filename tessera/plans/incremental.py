@@ -46,58 +46,109 @@ def replace_dimension(wh: Warehouse, table: str, pending_rows: DataFrame) -> boo
     return True
 
 
+STAR_STAGING = ("mongo_clients", "mongo_restaurants", "mongo_orders", "api_delivery", "api_deliveryman")
+
+
+def pending_counts(wh: Warehouse) -> dict[str, int]:
+    """Unprocessed rows per staging table, counted in one job."""
+    counts = None
+    for t in STAR_STAGING:
+        rows = batches.pending(wh.staged(t)).select(F.lit(t).alias("table_name"))
+        counts = rows if counts is None else counts.unionByName(rows)
+    found = {r["table_name"]: r["n"] for r in counts.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {t: found.get(t, 0) for t in STAR_STAGING}
+
+
+def _batch_key(pending: dict[str, DataFrame]) -> str:
+    """Partition value of the star rows added by this step: the newest pending load time."""
+    times = None
+    for df in pending.values():
+        t = df.select("inserted_at")
+        times = t if times is None else times.unionByName(t)
+    newest = times.agg(F.max("inserted_at")).first()[0]
+    return newest.strftime("%Y%m%dT%H%M%S%f")
+
+
+def _others(wh: Warehouse, table: str, key: str) -> DataFrame | None:
+    """Rows of an append-only star table outside this step's own partition (so a retry is safe)."""
+    if not wh.exists("dds", table):
+        return None
+    df = wh.spark.read.parquet(wh.path("dds", table))
+    return df.where(F.col(sinks.BATCH_PARTITION) != key).drop(sinks.BATCH_PARTITION)
+
+
 def apply_pending(wh: Warehouse, delivery_mode: str = "replace") -> bool:
     """Apply all pending staging batches to the star; returns whether anything was pending.
 
     ``delivery_mode='replace'`` treats pending delivery rows as a new full
     snapshot (REST); ``'append'`` upserts them into the delivery dimension.
+    Time rows and facts are appended into a partition named after the step's
+    newest batch; a repeated step replaces that partition and ignores it when
+    looking for rows already present.
     """
     spark = wh.spark
-    pend = {t: batches.pending(wh.staged(t)) for t in ("mongo_clients", "mongo_restaurants", "mongo_orders", "api_delivery", "api_deliveryman")}
-    if all(df.limit(1).count() == 0 for df in pend.values()):
+    counts = pending_counts(wh)
+    if not any(counts.values()):
         return False
+    pend = {t: batches.pending(wh.staged(t)) for t in STAR_STAGING if counts[t]}
+    key = _batch_key(pend)
 
     def newest(df: DataFrame) -> DataFrame:
         return _latest_by_key(df.withColumn("_t", F.col("update_time")), "_id", ["_t", "inserted_at"]).drop("_t")
 
-    for table, staging, key in (("dim_clients", "mongo_clients", "client_id"), ("dim_restaurants", "mongo_restaurants", "restaurant_id"), ("dim_orders", "mongo_orders", "order_id")):
-        rows = newest(pend[staging])
-        builder = {"dim_clients": star.dim_clients, "dim_restaurants": star.dim_restaurants, "dim_orders": star.dim_orders}[table]
-        upsert_dimension(wh, table, builder(rows), key)
-
-    replace_dimension(wh, "dim_deliveryman", star.dim_deliveryman(pend["api_deliveryman"]))
-    deliveries = pend["api_delivery"]
-    if delivery_mode == "replace":
-        replace_dimension(wh, "dim_delivery", star.dim_delivery(deliveries))
-    elif deliveries.limit(1).count() > 0:
-        upsert_dimension(wh, "dim_delivery", star.dim_delivery(deliveries), "delivery_id")
-
-    # Time rows for new order timestamps, numbered after the existing ones.
-    try:
-        times = wh.read_version("dds", "dim_time")
-        new_times = star.dim_time_append(times, deliveries)
-        sinks.write_version(spark, times.unionByName(new_times), wh.path("dds", "dim_time"))
-    except FileNotFoundError:
-        sinks.write_version(spark, star.dim_time(deliveries), wh.path("dds", "dim_time"))
-    times = wh.read_version("dds", "dim_time")
+    builders = {"dim_clients": star.dim_clients, "dim_restaurants": star.dim_restaurants, "dim_orders": star.dim_orders}
+    for table, staging, dim_key in (("dim_clients", "mongo_clients", "client_id"), ("dim_restaurants", "mongo_restaurants", "restaurant_id"), ("dim_orders", "mongo_orders", "order_id")):
+        if staging in pend:
+            upsert_dimension(wh, table, builders[table](newest(pend[staging])), dim_key)
+
+    if "api_deliveryman" in pend:
+        sinks.write_version(spark, star.dim_deliveryman(pend["api_deliveryman"]), wh.path("dds", "dim_deliveryman"))
+    deliveries = pend.get("api_delivery")
+    if deliveries is not None:
+        if delivery_mode == "replace":
+            sinks.write_version(spark, star.dim_delivery(deliveries), wh.path("dds", "dim_delivery"))
+        else:
+            upsert_dimension(wh, "dim_delivery", star.dim_delivery(deliveries), "delivery_id")
+
+        # Time rows for new order timestamps, numbered after the existing ones.
+        times = _others(wh, "dim_time", key)
+        new_times = star.dim_time(deliveries) if times is None else star.dim_time_append(times, deliveries)
+        append_star_rows(new_times, wh.path("dds", "dim_time"), key)
 
     # Facts: every delivery not yet a fact, matched to any known order version.
+    if not wh.exists("dds", "dim_time") or not ({"api_delivery", "mongo_orders"} & set(pend)):
+        for table, df in pend.items():
+            wh.ledger.mark(table, df)
+        return True
     all_orders = newest(wh.staged("mongo_orders"))
-    candidates = wh.staged("api_delivery") if delivery_mode == "append" else deliveries
-    try:
-        facts = wh.read_version("dds", "fact_table")
+    if delivery_mode == "append":
+        candidates = wh.staged("api_delivery")
+    else:
+        candidates = deliveries if deliveries is not None else wh.staged("api_delivery")
+    facts = _others(wh, "fact_table", key)
+    start = 0
+    if facts is not None:
         start = facts.agg(F.max("id")).first()[0] or 0
         candidates = candidates.join(facts.select("delivery_id"), "delivery_id", "left_anti")
-        new_facts = star.fact_rows(candidates, all_orders, times, start=start)
-        sinks.write_version(spark, facts.unionByName(new_facts), wh.path("dds", "fact_table"))
-    except FileNotFoundError:
-        sinks.write_version(spark, star.fact_rows(candidates, all_orders, times), wh.path("dds", "fact_table"))
+    times = wh.read("dds", "dim_time")
+    append_star_rows(star.fact_rows(candidates, all_orders, times, start=start), wh.path("dds", "fact_table"), key)
 
     for table, df in pend.items():
         wh.ledger.mark(table, df)
     return True
 
 
+def append_star_rows(df: DataFrame, path: str, key: str) -> None:
+    """Write ``df`` as the partition ``key`` of an append-only star table, replacing only it."""
+    (
+        df.withColumn(sinks.BATCH_PARTITION, F.lit(key))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(sinks.BATCH_PARTITION)
+        .parquet(path)
+    )
+
+
 def incremental_load(wh: Warehouse, sources: dict[str, DataFrame], load_ts, year: int, month: int) -> DataFrame:
     """One incremental run over ``sources`` (the same tables as a full load reads)."""
     log_mark = wh.watermarks.get(watermarks.LOG_SOURCE)
@@ -128,12 +179,13 @@ def catch_up(wh: Warehouse, delivery_mode: str = "append") -> int:
     """Apply pending batches one at a time, oldest first, until none is left; returns the passes made."""
     passes = 0
     while True:
-        pending_times = set()
-        for table in ("mongo_orders", "api_delivery"):
-            pending_times.update(batches.pending_batches(wh.staged(table)))
-        if not pending_times:
+        times = None
+        for table in STAR_STAGING:
+            t = batches.pending(wh.staged(table)).select("inserted_at")
+            times = t if times is None else times.unionByName(t)
+        oldest = times.agg(F.min("inserted_at")).first()[0]
+        if oldest is None:
             return passes
-        oldest = min(pending_times)
         _apply_batch(wh, oldest, delivery_mode)
         passes += 1
 

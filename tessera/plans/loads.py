@@ -105,7 +105,7 @@ def star_full_build(spark: SparkSession, folder: str, load_ts=defaults.LOAD_TS,
     wh = _warehouse(spark, target, "star")
     _stage_all(spark, folder, wh, load_ts)
     build_star(wh)
-    return wh.read_version("dds", "fact_table")
+    return wh.read("dds", "fact_table")
 
 
 def warehouse_full_load(spark: SparkSession, folder: str, load_ts=defaults.LOAD_TS, year: int = defaults.REPORT_YEAR,

@@ -148,9 +148,11 @@ def build_star(wh: Warehouse) -> None:
         sinks.write_version(wh.spark, df, wh.path("dds", table))
     sinks.write_version(wh.spark, star.dim_delivery(delivery), wh.path("dds", "dim_delivery"))
     sinks.write_version(wh.spark, star.dim_deliveryman(courier), wh.path("dds", "dim_deliveryman"))
-    sinks.write_version(wh.spark, star.dim_time(delivery), wh.path("dds", "dim_time"))
-    times = wh.read_version("dds", "dim_time")
-    sinks.write_version(wh.spark, star.fact_rows(delivery, orders, times), wh.path("dds", "fact_table"))
+    key = "full"
+    times = star.dim_time(delivery)
+    times.withColumn(sinks.BATCH_PARTITION, F.lit(key)).write.mode("overwrite").partitionBy(sinks.BATCH_PARTITION).parquet(wh.path("dds", "dim_time"))
+    facts = star.fact_rows(delivery, orders, wh.read("dds", "dim_time"))
+    facts.withColumn(sinks.BATCH_PARTITION, F.lit(key)).write.mode("overwrite").partitionBy(sinks.BATCH_PARTITION).parquet(wh.path("dds", "fact_table"))
     for table in STAR_INPUTS:
         wh.ledger.mark(table, wh.staged(table))
 
