@@ -1,10 +1,14 @@
 """Dense surrogate ids, as a database serial column would assign them.
 
 ``monotonically_increasing_id`` leaves gaps and a global ``row_number`` runs in
-one task. Instead rows are range-partitioned on the ordering columns, counted
-per range, and numbered within their range after a small broadcast table of
-running offsets. The id of a row is its rank in the total order plus the
-start value, so it does not depend on how the input was split.
+one task. Instead rows are range-partitioned on the ordering columns and numbered
+within their range; that numbering is checkpointed to the shared checkpoint
+folder, so the per-range counts are taken from exactly the stored rows (range
+ids come from the task's partition, which adaptive execution may otherwise
+plan differently in two branches of one query). A small broadcast table of
+running offsets then turns local numbers into global ones. The id of a row is
+its rank in the total order plus the start value, so it does not depend on how
+the input was split.
 """
 
 from __future__ import annotations
@@ -43,10 +47,10 @@ def dense_ids(
     numbered = ranged.withColumn(
         _LOCAL,
         F.monotonically_increasing_id() - F.shiftleft(F.col(_BUCKET).cast("long"), 33),
-    )
+    ).checkpoint(eager=True)
     running = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        ranged.groupBy(_BUCKET)
+        numbered.groupBy(_BUCKET)
         .agg(F.count(F.lit(1)).alias("_n"))
         .select(_BUCKET, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias(_OFFSET))
     )

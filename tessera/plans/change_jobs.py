@@ -49,3 +49,50 @@ def upsert_payment_changes(spark: SparkSession, folder: str, watermark=defaults.
     target = target or sinks.new_run_dir(spark, "payment_snapshot")
     sinks.write_version(spark, merged, target)
     return sinks.read_version(spark, target)
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+# DuckDB SQL over the input tables (registered as views under their names)
+# stating what the jobs above return with their default parameters.
+
+CHANGE_LOG_SINCE_WATERMARK_SQL = """
+    SELECT id, table_name, time, "values" FROM change_log
+    WHERE table_name = 'payment' AND time > TIMESTAMP '2024-01-15 00:00:00'"""
+
+
+def _field(name: str, sql_type: str) -> str:
+    return f"""try_cast(json_extract_string("values", '$.{name}') AS {sql_type}) AS {name}"""
+
+
+_IMAGES = {
+    "payment": [("payment_id", "BIGINT"), ("client_id", "BIGINT"), ("dish_id", "BIGINT"), ("dish_amount", "INTEGER"),
+                ("order_id", "BIGINT"), ("order_time", "TIMESTAMP"), ("order_sum", "DECIMAL(10,2)"), ("tips", "DECIMAL(10,2)")],
+    "client": [("client_id", "BIGINT"), ("bonus_balance", "DECIMAL(10,2)"), ("category_id", "INTEGER")],
+    "dish": [("dish_id", "BIGINT"), ("name", "VARCHAR"), ("price", "DECIMAL(10,2)")],
+    "category": [("category_id", "INTEGER"), ("name", "VARCHAR"), ("percent", "DECIMAL(10,2)"), ("min_payment", "DECIMAL(10,2)")],
+}
+
+
+def _decode_sql(table: str) -> str:
+    fields = ", ".join(_field(n, t) for n, t in _IMAGES[table])
+    return f"SELECT id AS log_id, time, {fields} FROM change_log WHERE table_name = '{table}'"
+
+
+DECODE_PAYMENT_CHANGES_SQL = _decode_sql("payment")
+DECODE_CLIENT_CHANGES_SQL = _decode_sql("client")
+DECODE_DISH_CHANGES_SQL = _decode_sql("dish")
+DECODE_CATEGORY_CHANGES_SQL = _decode_sql("category")
+
+CURRENT_CLIENT_STATE_SQL = f"""
+    SELECT client_id, arg_max(bonus_balance, (time, log_id)) AS bonus_balance,
+      arg_max(category_id, (time, log_id)) AS category_id, max(time) AS last_change, count(*) AS versions
+    FROM ({DECODE_CLIENT_CHANGES_SQL}) WHERE client_id IS NOT NULL GROUP BY client_id"""
+
+UPSERT_PAYMENT_CHANGES_SQL = f"""
+    WITH c AS (SELECT * FROM ({DECODE_PAYMENT_CHANGES_SQL})
+               WHERE time > TIMESTAMP '2024-01-15 00:00:00' AND payment_id IS NOT NULL),
+    latest AS (SELECT * EXCLUDE (r) FROM (SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY time DESC, log_id DESC) AS r FROM c) WHERE r = 1)
+    SELECT payment_id, client_id, dish_id, dish_amount, order_id, order_time, order_sum, tips FROM latest
+    UNION ALL
+    SELECT payment_id, client_id, dish_id, dish_amount, order_id, order_time, order_sum, tips FROM payment
+    WHERE payment_id NOT IN (SELECT payment_id FROM c)"""

@@ -212,3 +212,16 @@ def vault_age_mart(dds: dict[str, DataFrame], as_of, k: int = 5) -> DataFrame:
     )
     people = dds["s_person_info"].join(dds["h_people"], "hk_person_id").select(F.col("person_id").alias("id"), "date_of_birthday")
     return age_group_mart(authors, people, as_of)
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+# DuckDB SQL over the input tables (registered as views under their names)
+# stating what the jobs above return with their default parameters.
+
+RELATIONAL_SNAPSHOT_STAGING_SQL = """
+    SELECT payment_id::VARCHAR AS payment_id, client_id::VARCHAR AS client_id, dish_id::VARCHAR AS dish_id,
+      dish_amount::VARCHAR AS dish_amount, order_id::VARCHAR AS order_id, order_time, order_sum::VARCHAR AS order_sum,
+      tips::VARCHAR AS tips, TIMESTAMP '2025-01-01 00:00:00' AS inserted_at, false AS flag
+    FROM payment"""
+
+CHANGE_LOG_STREAM_STAGING_SQL = "SELECT id AS log_id, table_name, time FROM change_log"

@@ -173,3 +173,124 @@ def check_fits_type(spark: SparkSession, folder: str) -> DataFrame:
 def link_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Group-message link keys that collide when hashed without a separator."""
     return quality.joined_key_collisions(chats(spark, folder), "msg_id", "msg_group_id")
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+# DuckDB SQL over the input tables (registered as views under their names)
+# stating what the jobs above return with their default parameters.
+
+_TS9 = "\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?"
+_DATE = "\\d{4}-\\d{2}-\\d{2}"
+_DATE_OR_TS = "\\d{4}-\\d{2}-\\d{2}( \\d{2}:\\d{2}:\\d{2})?"
+
+CONFORM_CHATS_SQL = f"""
+    SELECT DISTINCT msg_id::BIGINT AS msg_id,
+      CASE WHEN regexp_full_match(msg_time, '{_TS9}') THEN try_cast(substr(msg_time, 1, 26) AS TIMESTAMP) END AS msg_time,
+      msg_from::BIGINT AS msg_from, msg_to::BIGINT AS msg_to, text_message, msg_group_id::BIGINT AS msg_group_id
+    FROM chats"""
+
+CONFORM_PEOPLE_SQL = f"""
+    SELECT id::BIGINT AS id, name,
+      CASE WHEN regexp_full_match(registration_date, '{_DATE_OR_TS}') THEN try_cast(registration_date AS TIMESTAMP) END AS registration_date,
+      country,
+      CASE WHEN regexp_full_match(date_of_birthday, '{_DATE}') THEN try_cast(date_of_birthday AS DATE) END AS date_of_birthday,
+      phone, e_mail
+    FROM people"""
+
+CONFORM_CHAT_GROUPS_SQL = f"""
+    SELECT id::BIGINT AS id, owner_id::BIGINT AS owner_id, group_name,
+      CASE WHEN regexp_full_match(created_date, '{_DATE_OR_TS}') THEN try_cast(created_date AS TIMESTAMP) END AS created_date
+    FROM chat_groups"""
+
+_LOAD = "TIMESTAMP '2025-01-01 00:00:00'"
+_AUDIT = f"'source_system' AS source, {_LOAD} AS load_date"
+
+
+def _h(expr: str) -> str:
+    return f"sha256(coalesce(({expr})::VARCHAR, 'None'))"
+
+
+def _ts_text(expr: str) -> str:
+    return (
+        f"coalesce(CASE WHEN strftime({expr}, '%f') = '000000' THEN strftime({expr}, '%Y-%m-%d %H:%M:%S') "
+        f"ELSE strftime({expr}, '%Y-%m-%d %H:%M:%S.%f') END, 'None')"
+    )
+
+
+HUB_PEOPLE_SQL = f"SELECT DISTINCT {_h('id')} AS hk_person_id, id AS person_id, {_AUDIT} FROM ({CONFORM_PEOPLE_SQL})"
+HUB_GROUPS_SQL = f"SELECT {_h('id')} AS hk_group_id, id AS group_id, created_date, {_AUDIT} FROM ({CONFORM_CHAT_GROUPS_SQL})"
+HUB_MESSAGES_SQL = f"SELECT {_h('msg_id')} AS hk_msg_id, msg_id, msg_time, {_AUDIT} FROM ({CONFORM_CHATS_SQL})"
+SAT_PERSON_SQL = f"""
+    SELECT {_h('id')} AS hk_person_id, name, date_of_birthday, country, phone, e_mail AS email, {_AUDIT}
+    FROM ({CONFORM_PEOPLE_SQL})"""
+SAT_GROUP_SQL = f"SELECT {_h('id')} AS hk_group_id, group_name AS title, 'active' AS status, {_AUDIT} FROM ({CONFORM_CHAT_GROUPS_SQL})"
+SAT_MESSAGE_SQL = f"""
+    SELECT {_h('msg_id')} AS hk_msg_id, text_message AS text_msg, msg_from, msg_to, 'sent' AS status, {_AUDIT}
+    FROM ({CONFORM_CHATS_SQL})"""
+LINK_GROUP_MESSAGE_SQL = f"""
+    SELECT sha256(msg_id::VARCHAR || msg_group_id::VARCHAR) AS hk_L_group_id, {_h('msg_group_id')} AS hk_group_id,
+      {_h('msg_id')} AS hk_msg_id, {_AUDIT}
+    FROM (SELECT DISTINCT msg_id, msg_group_id FROM ({CONFORM_CHATS_SQL}) WHERE msg_group_id IS NOT NULL)"""
+LINK_GROUP_OWNER_SQL = f"""
+    SELECT {_h('owner_id')} AS hk_L_owner_id, {_h('owner_id')} AS hk_person_id, {_h('id')} AS hk_group_id, {_AUDIT}
+    FROM ({CONFORM_CHAT_GROUPS_SQL}) WHERE owner_id IS NOT NULL"""
+LINK_PERSON_MESSAGE_SQL = f"""
+    SELECT sha256(msg_id::VARCHAR || {_ts_text('msg_time')}) AS hk_L_person_chat, {_h('msg_from')} AS hk_person_id,
+      {_h('msg_id')} AS hk_msg_id, {_AUDIT}
+    FROM ({CONFORM_CHATS_SQL}) WHERE msg_from IS NOT NULL"""
+
+MESSAGE_COUNTS_PER_GROUP_SQL = """
+    SELECT msg_group_id, count(DISTINCT msg_id) AS message_count, count(DISTINCT msg_from) AS sender_count
+    FROM chats WHERE msg_group_id IS NOT NULL GROUP BY msg_group_id"""
+
+TOP_GROUPS_SQL = """
+    SELECT msg_group_id, hk_group_id, message_count,
+      row_number() OVER (ORDER BY message_count DESC, hk_group_id)::INTEGER AS rank
+    FROM (SELECT msg_group_id, sha256(msg_group_id::VARCHAR) AS hk_group_id, count(DISTINCT msg_id) AS message_count
+          FROM chats WHERE msg_group_id IS NOT NULL GROUP BY msg_group_id)
+    ORDER BY message_count DESC, hk_group_id LIMIT 5"""
+
+TOP_GROUP_MESSAGES_SQL = f"""
+    SELECT DISTINCT msg_id, msg_group_id FROM chats
+    WHERE msg_group_id IN (SELECT msg_group_id FROM ({TOP_GROUPS_SQL}))"""
+
+TOP_GROUP_AUTHORS_SQL = f"""
+    SELECT DISTINCT msg_from AS person_id FROM chats
+    WHERE msg_from IS NOT NULL AND msg_group_id IN (SELECT msg_group_id FROM ({TOP_GROUPS_SQL}))"""
+
+_BAND = """CASE WHEN age BETWEEN 0 AND 17 THEN '0-17' WHEN age BETWEEN 18 AND 25 THEN '18-25'
+                WHEN age BETWEEN 26 AND 35 THEN '26-35' WHEN age BETWEEN 36 AND 45 THEN '36-45'
+                WHEN age BETWEEN 46 AND 60 THEN '46-60' ELSE '61+' END"""
+
+PEOPLE_AGE_BANDS_SQL = f"""
+    SELECT id AS person_id, age, {_BAND} AS age_group
+    FROM (SELECT id, (2025 - year(date_of_birthday))::INTEGER AS age FROM ({CONFORM_PEOPLE_SQL}))"""
+
+AGE_GROUP_MART_SQL = f"""
+    SELECT b.age_group, count(DISTINCT a.person_id) AS user_count
+    FROM ({TOP_GROUP_AUTHORS_SQL}) a JOIN ({PEOPLE_AGE_BANDS_SQL}) b ON a.person_id = b.person_id
+    GROUP BY b.age_group ORDER BY b.age_group"""
+
+CHECK_FITS_TYPE_SQL = " UNION ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {key}::VARCHAR AS key_value,
+               length({column})::INTEGER AS length FROM {table} WHERE length({column}) > {width}"""
+    for table, key, column, width in (
+        ("people", "id", "name", 255), ("people", "id", "country", 255), ("people", "id", "e_mail", 255),
+        ("people", "id", "phone", 20), ("chat_groups", "id", "group_name", 255), ("chats", "msg_id", "text_message", 255),
+    )
+)
+
+LINK_KEY_COLLISIONS_SQL = """
+    SELECT msg_id::VARCHAR || msg_group_id::VARCHAR AS joined_text, count(*) AS pair_count
+    FROM (SELECT DISTINCT msg_id, msg_group_id FROM chats WHERE msg_group_id IS NOT NULL AND msg_id IS NOT NULL)
+    GROUP BY 1 HAVING count(*) > 1"""
+
+CHECK_VAULT_FOREIGN_KEYS_SQL = f"""
+    WITH lg AS ({LINK_GROUP_MESSAGE_SQL}), lo AS ({LINK_GROUP_OWNER_SQL}), lp AS ({LINK_PERSON_MESSAGE_SQL}),
+    hp AS ({HUB_PEOPLE_SQL}), hg AS ({HUB_GROUPS_SQL}), hm AS ({HUB_MESSAGES_SQL})
+    SELECT DISTINCT 'L_groups' AS link_table, 'hk_group_id' AS key_column, hk_group_id AS hash FROM lg WHERE hk_group_id NOT IN (SELECT hk_group_id FROM hg)
+    UNION SELECT DISTINCT 'L_groups', 'hk_msg_id', hk_msg_id FROM lg WHERE hk_msg_id NOT IN (SELECT hk_msg_id FROM hm)
+    UNION SELECT DISTINCT 'L_chat_owners', 'hk_person_id', hk_person_id FROM lo WHERE hk_person_id NOT IN (SELECT hk_person_id FROM hp)
+    UNION SELECT DISTINCT 'L_chat_owners', 'hk_group_id', hk_group_id FROM lo WHERE hk_group_id NOT IN (SELECT hk_group_id FROM hg)
+    UNION SELECT DISTINCT 'L_person_chat', 'hk_person_id', hk_person_id FROM lp WHERE hk_person_id NOT IN (SELECT hk_person_id FROM hp)
+    UNION SELECT DISTINCT 'L_person_chat', 'hk_msg_id', hk_msg_id FROM lp WHERE hk_msg_id NOT IN (SELECT hk_msg_id FROM hm)"""
