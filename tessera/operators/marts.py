@@ -33,16 +33,29 @@ MART_COLUMNS = [
 # ---------------------------------------------------------------- courier income
 
 
-def deliveries_from_records(delivery: DataFrame) -> DataFrame:
-    """Delivery records, one per delivery id, with typed times, rating and tips."""
-    return delivery.dropDuplicates(["delivery_id"]).select(
+def deliveries_from_records(delivery: DataFrame, year: int | None = None, month: int | None = None) -> DataFrame:
+    """Delivery records, one per delivery id, with typed times, rating and tips.
+
+    Records repeated under one delivery id are copies, so a plain ``distinct``
+    (hash aggregation, combined map-side) collapses them. With ``year`` and
+    ``month`` only deliveries of that month are kept; the text range is
+    checked first so the predicate reaches the Parquet scan and prunes row
+    groups, then the exact parsed range applies.
+    """
+    rows = delivery
+    if year is not None and month is not None:
+        start, nxt = month_bounds(year, month)
+        text = F.col("delivery_time")
+        rows = rows.where((text >= F.lit(start.strftime("%Y-%m-%d"))) & (text < F.lit(nxt.strftime("%Y-%m-%d"))))
+    typed = rows.select(
         "delivery_id",
         "order_id",
         "deliveryman_id",
         read_timestamp("delivery_time").alias("delivery_time"),
         F.col("rating").try_cast(T.IntegerType()).alias("rating"),
         F.col("tips").try_cast(T.IntegerType()).alias("tips"),
-    )
+    ).distinct()
+    return typed if year is None else in_month(typed, year, month)
 
 
 def orders_from_documents(order_docs: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from tessera.plans import defaults
 from tessera.sources.tables import read_table
 
 
-def _detail(spark: SparkSession, folder: str) -> DataFrame:
+def _detail(spark: SparkSession, folder: str, year: int | None = None, month: int | None = None) -> DataFrame:
     return marts.delivery_detail(
-        marts.deliveries_from_records(read_table(spark, folder, "delivery")),
+        marts.deliveries_from_records(read_table(spark, folder, "delivery"), year, month),
         marts.orders_from_documents(read_table(spark, folder, "order_docs")),
         marts.couriers_from_records(read_table(spark, folder, "courier")),
     )
@@ -24,7 +24,7 @@ def courier_income_mart(spark: SparkSession, folder: str, year: int | None = def
     """Monthly courier income mart; without year and month, the month before ``as_of``."""
     if year is None or month is None:
         year, month = marts.previous_month(as_of)
-    return marts.courier_income_mart(_detail(spark, folder), year, month)
+    return marts.courier_income_mart(_detail(spark, folder, year, month), year, month)
 
 
 def courier_income_all_months(spark: SparkSession, folder: str) -> DataFrame:
