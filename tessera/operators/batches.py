@@ -56,6 +56,13 @@ class BatchLedger:
 
     def mark(self, table: str, staged_batch: DataFrame) -> None:
         """Record the batches present in ``staged_batch`` as processed for ``table``."""
-        staged_batch.select(F.lit(table).alias("table_name"), "inserted_at").distinct().write.mode(
-            "append"
-        ).parquet(self.path)
+        self.mark_all({table: staged_batch})
+
+    def mark_all(self, staged_batches: dict[str, DataFrame]) -> None:
+        """Record the batches of several tables in one append (one commit to the ledger)."""
+        rows = None
+        for table, df in staged_batches.items():
+            r = df.select(F.lit(table).alias("table_name"), "inserted_at").distinct()
+            rows = r if rows is None else rows.unionByName(r)
+        if rows is not None:
+            rows.write.mode("append").parquet(self.path)

@@ -117,8 +117,7 @@ def apply_pending(wh: Warehouse, delivery_mode: str = "replace") -> bool:
 
     # Facts: every delivery not yet a fact, matched to any known order version.
     if not wh.exists("dds", "dim_time") or not ({"api_delivery", "mongo_orders"} & set(pend)):
-        for table, df in pend.items():
-            wh.ledger.mark(table, df)
+        wh.ledger.mark_all(pend)
         return True
     all_orders = newest(wh.staged("mongo_orders"))
     if delivery_mode == "append":
@@ -133,8 +132,7 @@ def apply_pending(wh: Warehouse, delivery_mode: str = "replace") -> bool:
     times = wh.read("dds", "dim_time")
     append_star_rows(star.fact_rows(candidates, all_orders, times, start=start), wh.path("dds", "fact_table"), key)
 
-    for table, df in pend.items():
-        wh.ledger.mark(table, df)
+    wh.ledger.mark_all(pend)
     return True
 
 

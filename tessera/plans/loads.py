@@ -157,14 +157,16 @@ def mark_batches_processed(spark: SparkSession, folder: str, load_ts=defaults.LO
 def csv_staging_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Typed staging of the three messenger exports with quarantines; returns typed chats."""
     root = target or sinks.new_run_dir(spark, "csv_staging")
+    writes = []
     for name, conform in (
         ("people", messenger.conform_people),
         ("chat_groups", messenger.conform_chat_groups),
         ("chats", messenger.conform_chats),
     ):
         typed, bad = conform(read_table(spark, folder, name))
-        sinks.overwrite(typed, f"{root}/stg/{name}")
-        sinks.overwrite(bad, f"{root}/quarantine/{name}")
+        writes.append(lambda df=typed, n=name: sinks.overwrite(df, f"{root}/stg/{n}"))
+        writes.append(lambda df=bad, n=name: sinks.overwrite(df, f"{root}/quarantine/{n}"))
+    sinks.run_concurrently(writes)
     return spark.read.parquet(f"{root}/stg/chats")
 
 
@@ -187,8 +189,7 @@ def messenger_vault_load(spark: SparkSession, folder: str, load_ts=defaults.LOAD
         "L_chat_owners": vault.link_group_owner(groups, load_ts),
         "L_person_chat": vault.link_person_message(chats, load_ts),
     }
-    for name, df in tables.items():
-        sinks.overwrite(df, f"{root}/dds/{name}")
+    sinks.run_concurrently((lambda df=df, n=name: sinks.overwrite(df, f"{root}/dds/{n}")) for name, df in tables.items())
     dds = {name: spark.read.parquet(f"{root}/dds/{name}") for name in tables}
     mart = vault_age_mart(dds, as_of)
     sinks.overwrite(mart, f"{root}/cdm/user_age_groups")

@@ -72,12 +72,11 @@ class Warehouse:
 
 def stage_relational(wh: Warehouse, tables: dict[str, DataFrame], load_ts, replace: bool = True) -> None:
     """Copy relational tables whole into text staging (``pg_<name>``)."""
-    for name, df in tables.items():
-        staged = stamp_audit(stage_as_text(df), load_ts)
-        if replace:
-            sinks.overwrite_batches(staged, wh.path("staging", f"pg_{name}"))
-        else:
-            sinks.append_batch(staged, wh.path("staging", f"pg_{name}"))
+    write = sinks.overwrite_batches if replace else sinks.append_batch
+    sinks.run_concurrently(
+        (lambda df=df, name=name: write(stamp_audit(stage_as_text(df), load_ts), wh.path("staging", f"pg_{name}")))
+        for name, df in tables.items()
+    )
 
 
 def staged_log_versions(log: DataFrame, table: str, load_ts) -> DataFrame:
@@ -90,8 +89,10 @@ def staged_log_versions(log: DataFrame, table: str, load_ts) -> DataFrame:
 def stage_log(wh: Warehouse, log: DataFrame, load_ts, watermark=None) -> DataFrame:
     """Append the log rows after ``watermark`` to ``pg_<table>_log``; returns the rows loaded."""
     loaded = log if watermark is None else log.where(F.col("time") > F.lit(watermark).cast("timestamp_ntz"))
-    for table in changes.IMAGE_SCHEMAS:
-        sinks.append_batch(staged_log_versions(loaded, table, load_ts), wh.path("staging", f"pg_{table}_log"))
+    sinks.run_concurrently(
+        (lambda t=table: sinks.append_batch(staged_log_versions(loaded, t, load_ts), wh.path("staging", f"pg_{t}_log")))
+        for table in changes.IMAGE_SCHEMAS
+    )
     return loaded
 
 
@@ -109,11 +110,11 @@ def flat_collections(collections: dict[str, DataFrame], load_ts) -> dict[str, Da
 
 def stage_documents(wh: Warehouse, collections: dict[str, DataFrame], load_ts, replace: bool = True) -> None:
     """Write flat parents and child tables; a full load discards the old child tables first."""
-    for table, df in flat_collections(collections, load_ts).items():
-        if replace:
-            sinks.overwrite_batches(df, wh.path("staging", table))
-        else:
-            sinks.append_batch(df, wh.path("staging", table))
+    write = sinks.overwrite_batches if replace else sinks.append_batch
+    sinks.run_concurrently(
+        (lambda df=df, table=table: write(df, wh.path("staging", table)))
+        for table, df in flat_collections(collections, load_ts).items()
+    )
 
 
 def stage_rest(wh: Warehouse, delivery: DataFrame, courier: DataFrame, load_ts) -> None:
@@ -122,7 +123,11 @@ def stage_rest(wh: Warehouse, delivery: DataFrame, courier: DataFrame, load_ts)
         "api_delivery": stamp_audit(rest.stage_delivery(delivery), load_ts),
         "api_deliveryman": stamp_audit(rest.stage_courier(courier), load_ts),
     }
-    versions = {t: sinks.write_version(wh.spark, df, wh.path("staging", t), switch=False) for t, df in staged.items()}
+    names = list(staged)
+    written = sinks.run_concurrently(
+        (lambda t=t: sinks.write_version(wh.spark, staged[t], wh.path("staging", t), switch=False)) for t in names
+    )
+    versions = dict(zip(names, written))
     for t, v in versions.items():
         sinks.switch_version(wh.spark, wh.path("staging", t), v)
 
@@ -140,21 +145,28 @@ def build_star(wh: Warehouse) -> None:
     orders = wh.staged("mongo_orders")
     delivery = wh.staged("api_delivery")
     courier = wh.staged("api_deliveryman")
-    for table, df in {
+    dims = {
         "dim_clients": star.dim_clients(clients),
         "dim_restaurants": star.dim_restaurants(restaurants),
         "dim_orders": star.dim_orders(orders),
-    }.items():
-        sinks.write_version(wh.spark, df, wh.path("dds", table))
-    sinks.write_version(wh.spark, star.dim_delivery(delivery), wh.path("dds", "dim_delivery"))
-    sinks.write_version(wh.spark, star.dim_deliveryman(courier), wh.path("dds", "dim_deliveryman"))
+        "dim_delivery": star.dim_delivery(delivery),
+        "dim_deliveryman": star.dim_deliveryman(courier),
+    }
     key = "full"
-    times = star.dim_time(delivery)
-    times.withColumn(sinks.BATCH_PARTITION, F.lit(key)).write.mode("overwrite").partitionBy(sinks.BATCH_PARTITION).parquet(wh.path("dds", "dim_time"))
+
+    def write_times():
+        times = star.dim_time(delivery)
+        times.withColumn(sinks.BATCH_PARTITION, F.lit(key)).write.mode("overwrite").partitionBy(
+            sinks.BATCH_PARTITION
+        ).parquet(wh.path("dds", "dim_time"))
+
+    sinks.run_concurrently(
+        [(lambda t=t, df=df: sinks.write_version(wh.spark, df, wh.path("dds", t))) for t, df in dims.items()]
+        + [write_times]
+    )
     facts = star.fact_rows(delivery, orders, wh.read("dds", "dim_time"))
     facts.withColumn(sinks.BATCH_PARTITION, F.lit(key)).write.mode("overwrite").partitionBy(sinks.BATCH_PARTITION).parquet(wh.path("dds", "fact_table"))
-    for table in STAR_INPUTS:
-        wh.ledger.mark(table, wh.staged(table))
+    wh.ledger.mark_all({t: wh.staged(t) for t in STAR_INPUTS})
 
 
 def build_mart(wh: Warehouse, year: int, month: int) -> DataFrame:

@@ -13,6 +13,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,3 +132,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(writes: Iterable[Callable[[], object]], max_workers: int = 4) -> list:
+    """Run independent writes as concurrent Spark jobs; any failure is raised after all finish."""
+    tasks = list(writes)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
