@@ -35,37 +35,42 @@ def upsert_dimension(wh: Warehouse, table: str, pending_rows: DataFrame, key: st
         merged = current.unionByName(new)
     except FileNotFoundError:
         merged = new
-    sinks.write_version(wh.spark, _latest_by_key(merged, key, ["_rank"]).select(*cols), wh.path("dds", table))
+    wh.write_version(_latest_by_key(merged, key, ["_rank"]).select(*cols), "dds", table)
 
 
 def replace_dimension(wh: Warehouse, table: str, pending_rows: DataFrame) -> bool:
     """Replace dimension ``table`` by ``pending_rows`` when there are any; otherwise leave it as it is."""
     if pending_rows.limit(1).count() == 0:
         return False
-    sinks.write_version(wh.spark, pending_rows, wh.path("dds", table))
+    wh.write_version(pending_rows, "dds", table)
     return True
 
 
 STAR_STAGING = ("mongo_clients", "mongo_restaurants", "mongo_orders", "api_delivery", "api_deliveryman")
 
 
-def pending_counts(wh: Warehouse) -> dict[str, int]:
-    """Unprocessed rows per staging table, counted in one job."""
-    counts = None
+def pending_summary(wh: Warehouse) -> dict[str, tuple]:
+    """Per staging table: unprocessed rows and the oldest and newest pending load time, in one job."""
+    rows = None
     for t in STAR_STAGING:
-        rows = batches.pending(wh.staged(t)).select(F.lit(t).alias("table_name"))
-        counts = rows if counts is None else counts.unionByName(rows)
-    found = {r["table_name"]: r["n"] for r in counts.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {t: found.get(t, 0) for t in STAR_STAGING}
+        r = batches.pending(wh.staged(t)).select(F.lit(t).alias("table_name"), "inserted_at")
+        rows = r if rows is None else rows.unionByName(r)
+    found = {
+        r["table_name"]: (r["n"], r["oldest"], r["newest"])
+        for r in rows.groupBy("table_name")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("inserted_at").alias("oldest"), F.max("inserted_at").alias("newest"))
+        .collect()
+    }
+    return {t: found.get(t, (0, None, None)) for t in STAR_STAGING}
 
 
-def _batch_key(pending: dict[str, DataFrame]) -> str:
-    """Partition value of the star rows added by this step: the newest pending load time."""
-    times = None
-    for df in pending.values():
-        t = df.select("inserted_at")
-        times = t if times is None else times.unionByName(t)
-    newest = times.agg(F.max("inserted_at")).first()[0]
+def pending_counts(wh: Warehouse) -> dict[str, int]:
+    """Unprocessed rows per staging table."""
+    return {t: v[0] for t, v in pending_summary(wh).items()}
+
+
+def _batch_key(newest) -> str:
+    """Partition value of the star rows added by a step: its newest pending load time."""
     return newest.strftime("%Y%m%dT%H%M%S%f")
 
 
@@ -87,11 +92,11 @@ def apply_pending(wh: Warehouse, delivery_mode: str = "replace") -> bool:
     looking for rows already present.
     """
     spark = wh.spark
-    counts = pending_counts(wh)
-    if not any(counts.values()):
+    summary = pending_summary(wh)
+    if not any(n for n, _, _ in summary.values()):
         return False
-    pend = {t: batches.pending(wh.staged(t)) for t in STAR_STAGING if counts[t]}
-    key = _batch_key(pend)
+    pend = {t: batches.pending(wh.staged(t)) for t in STAR_STAGING if summary[t][0]}
+    key = _batch_key(max(v[2] for v in summary.values() if v[0]))
 
     def newest(df: DataFrame) -> DataFrame:
         return _latest_by_key(df.withColumn("_t", F.col("update_time")), "_id", ["_t", "inserted_at"]).drop("_t")
@@ -102,11 +107,11 @@ def apply_pending(wh: Warehouse, delivery_mode: str = "replace") -> bool:
             upsert_dimension(wh, table, builders[table](newest(pend[staging])), dim_key)
 
     if "api_deliveryman" in pend:
-        sinks.write_version(spark, star.dim_deliveryman(pend["api_deliveryman"]), wh.path("dds", "dim_deliveryman"))
+        wh.write_version(star.dim_deliveryman(pend["api_deliveryman"]), "dds", "dim_deliveryman")
     deliveries = pend.get("api_delivery")
     if deliveries is not None:
         if delivery_mode == "replace":
-            sinks.write_version(spark, star.dim_delivery(deliveries), wh.path("dds", "dim_delivery"))
+            wh.write_version(star.dim_delivery(deliveries), "dds", "dim_delivery")
         else:
             upsert_dimension(wh, "dim_delivery", star.dim_delivery(deliveries), "delivery_id")
 
@@ -174,20 +179,21 @@ def incremental_load(wh: Warehouse, sources: dict[str, DataFrame], load_ts, year
 
 
 def catch_up(wh: Warehouse, delivery_mode: str = "append") -> int:
-    """Apply pending batches one at a time, oldest first, until none is left; returns the passes made."""
+    """Apply pending batches one at a time, oldest first, until none is left; returns the passes made.
+
+    The pending load times are listed once; each pass then applies the
+    batches up to its time, so no batch is stranded behind a newer one. A
+    last check confirms nothing is left pending.
+    """
+    times = None
+    for table in STAR_STAGING:
+        t = batches.pending(wh.staged(table)).select("inserted_at")
+        times = t if times is None else times.unionByName(t)
+    pending_times = [r[0] for r in times.distinct().orderBy("inserted_at").collect()]
     passes = 0
-    while True:
-        times = None
-        for table in STAR_STAGING:
-            t = batches.pending(wh.staged(table)).select("inserted_at")
-            times = t if times is None else times.unionByName(t)
-        oldest = times.agg(F.min("inserted_at")).first()[0]
-        if oldest is None:
-            return passes
-        _apply_batch(wh, oldest, delivery_mode)
+    for inserted_at in pending_times:
+        apply_pending(wh.up_to(inserted_at), delivery_mode)
         passes += 1
-
-
-def _apply_batch(wh: Warehouse, inserted_at, delivery_mode: str) -> None:
-    """Apply only the batch loaded at ``inserted_at``: later batches stay pending until their turn."""
-    apply_pending(Warehouse(wh.spark, wh.root, until=inserted_at), delivery_mode)
+    if apply_pending(wh, delivery_mode):
+        passes += 1
+    return passes

@@ -31,11 +31,25 @@ CHILDREN = [("orders", "ordered_dish"), ("orders", "statuses"), ("restaurants",
 
 
 class Warehouse:
+    """A delivery warehouse under ``root``.
+
+    Versioned tables are read through the pointers this object last switched,
+    so write them through :meth:`write_version`; a table switched by another
+    writer is seen by a new ``Warehouse`` object.
+    """
+
+    def up_to(self, until) -> "Warehouse":
+        """The same warehouse, reading only staging batches loaded at or before ``until``."""
+        view = Warehouse(self.spark, self.root, until)
+        view._versions = self._versions
+        return view
+
     def __init__(self, spark: SparkSession, root: str, until=None):
         """``until`` limits staging reads to batches loaded at or before that time."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.until = until
+        self._versions: dict[str, str] = {}
         self.watermarks = WatermarkStore(spark, f"{self.root}/meta/watermarks")
         self.ledger = batches.BatchLedger(spark, f"{self.root}/meta/ledger")
 
@@ -47,7 +61,27 @@ class Warehouse:
         return df.drop(sinks.BATCH_PARTITION) if sinks.BATCH_PARTITION in df.columns else df
 
     def read_version(self, layer: str, table: str) -> DataFrame:
-        return sinks.read_version(self.spark, self.path(layer, table))
+        """The current version of a versioned table; pointers this object switched are remembered."""
+        path = self.path(layer, table)
+        if path in self._versions:
+            return self.spark.read.parquet(self._versions[path])
+        location = sinks.current_location(self.spark, path)
+        if location is None:
+            raise FileNotFoundError(f"no version of {path} has been written")
+        self._versions[path] = location
+        return self.spark.read.parquet(location)
+
+    def write_version(self, df: DataFrame, layer: str, table: str, switch: bool = True) -> str:
+        path = self.path(layer, table)
+        version = sinks.write_version(self.spark, df, path, switch=switch)
+        if switch:
+            self._versions[path] = version
+        return version
+
+    def switch_version(self, layer: str, table: str, version: str) -> None:
+        path = self.path(layer, table)
+        sinks.switch_version(self.spark, path, version)
+        self._versions[path] = version
 
     def exists(self, layer: str, table: str) -> bool:
         try:
@@ -125,11 +159,10 @@ def stage_rest(wh: Warehouse, delivery: DataFrame, courier: DataFrame, load_ts)
     }
     names = list(staged)
     written = sinks.run_concurrently(
-        (lambda t=t: sinks.write_version(wh.spark, staged[t], wh.path("staging", t), switch=False)) for t in names
+        (lambda t=t: wh.write_version(staged[t], "staging", t, switch=False)) for t in names
     )
-    versions = dict(zip(names, written))
-    for t, v in versions.items():
-        sinks.switch_version(wh.spark, wh.path("staging", t), v)
+    for t, v in zip(names, written):
+        wh.switch_version("staging", t, v)
 
 
 # ------------------------------------------------------------------ star
@@ -161,7 +194,7 @@ def build_star(wh: Warehouse) -> None:
         ).parquet(wh.path("dds", "dim_time"))
 
     sinks.run_concurrently(
-        [(lambda t=t, df=df: sinks.write_version(wh.spark, df, wh.path("dds", t))) for t, df in dims.items()]
+        [(lambda t=t, df=df: wh.write_version(df, "dds", t)) for t, df in dims.items()]
         + [write_times]
     )
     facts = star.fact_rows(delivery, orders, wh.read("dds", "dim_time"))
