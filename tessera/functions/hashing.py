@@ -1,8 +1,8 @@
 """Data Vault hash keys.
 
 A hash key is the lower-case hex SHA-256 of the UTF-8 text of its arguments,
-joined with no separator by default. Each argument is rendered the way the
-original Python loader printed it: integers in decimal, timestamps as
+joined with no separator by default. Each argument is rendered as text so
+that keys stay equal to those already stored in the vault: integers in decimal, timestamps as
 ``yyyy-MM-dd HH:mm:ss`` with ``.ffffff`` only when the fraction is not zero,
 dates as ``yyyy-MM-dd`` and NULL as ``None``.
 """

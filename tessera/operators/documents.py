@@ -114,8 +114,9 @@ def number_documents(docs: DataFrame, key: str = "_id") -> DataFrame:
 def changed_since(docs: DataFrame, watermark, time_col: str = "update_time") -> DataFrame:
     """Documents whose update time, cut to whole seconds, is strictly after ``watermark``.
 
-    A change later in the same second as the watermark is skipped, as the
-    original loader did. ``watermark`` must not be None.
+    A change later in the same second as the watermark is therefore skipped;
+    the warehouse loads compare at full precision instead. ``watermark`` must
+    not be None.
     """
     if watermark is None:
         raise ValueError("no document watermark is stored; run a full load first")

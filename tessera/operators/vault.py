@@ -1,7 +1,7 @@
 """Data Vault of the messenger: hubs, satellites and links.
 
 Every row carries ``source`` and ``load_date``. Three builders cover all nine
-tables; the presets below fix the reference columns of each table. Hash keys
+tables; the presets below fix the key and attribute columns of each table. Hash keys
 follow :mod:`tessera.functions.hashing`.
 """
 
