@@ -65,3 +65,13 @@ def conform_chat_groups(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def conform_chats(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed chats; exactly repeated lines collapse first. Times are cut to microseconds."""
     return conform(raw.distinct(), CHATS_SCHEMA, {"msg_time": lambda c: read_timestamp(c, 9)})
+
+
+def typed_chats(raw: DataFrame) -> DataFrame:
+    """Typed chats without collapsing repeated lines.
+
+    For jobs that count distinct messages or deduplicate on ``msg_id``
+    themselves: skipping the whole-row ``distinct`` keeps long message texts
+    out of the shuffle and lets the scan read only the columns a job uses.
+    """
+    return conform(raw, CHATS_SCHEMA, {"msg_time": lambda c: read_timestamp(c, 9)})[0]

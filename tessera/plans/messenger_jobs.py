@@ -20,7 +20,8 @@ def chat_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chats(spark: SparkSession, folder: str) -> DataFrame:
-    return messenger.conform_chats(read_table(spark, folder, "chats"))[0]
+    """Typed chat lines; the jobs using them count or deduplicate by message id."""
+    return messenger.typed_chats(read_table(spark, folder, "chats"))
 
 
 def conform_people(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +33,7 @@ def conform_chat_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_chats(spark: SparkSession, folder: str) -> DataFrame:
-    return chats(spark, folder)
+    return messenger.conform_chats(read_table(spark, folder, "chats"))[0]
 
 
 def hub_people(spark: SparkSession, folder: str, load_ts=defaults.LOAD_TS) -> DataFrame:
