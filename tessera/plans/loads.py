@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import batches, documents, messenger, vault, watermarks
-from tessera.operators.marts import age_group_mart, top_group_authors, top_groups
+from tessera.operators.marts import age_group_mart
 from tessera.plans import defaults
 from tessera.plans.warehouse import COLLECTIONS, Warehouse, build_mart, build_star, stage_documents, stage_log, stage_relational, stage_rest
 from tessera.sources import sinks

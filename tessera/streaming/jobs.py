@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import changes, documents, marts, vault
-from tessera.operators.messenger import CHATS_SCHEMA
 from tessera.functions.text import read_timestamp
 
 BATCH = "batch_id"

@@ -6,7 +6,6 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.functions.hashing import hash_key
 from tessera.functions.money import age_band, courier_income
