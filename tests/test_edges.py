@@ -233,3 +233,33 @@ def test_json_map_totals(spark):
     texts = spark.createDataFrame([("a", '{"1": 301.27, "2": 433.21, "3": 502.22}'), ("b", "{}")], "_id string, amounts string")
     got = {r[0]: r[1] for r in marts.json_map_totals(texts).collect()}
     assert got == {"a": Decimal("1236.70"), "b": Decimal("0.00")}
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-10**12, 10**12)),
+                          st.one_of(st.none(), st.datetimes(min_value=dt.datetime(1970, 1, 2), max_value=dt.datetime(2100, 1, 1)))),
+                min_size=1, max_size=8))
+def test_hash_key_matches_python_text(spark, rows):
+    df = spark.createDataFrame(rows, "a bigint, t timestamp_ntz")
+    got = [r[0] for r in df.select(hash_key(df, "a", "t")).collect()]
+    want = [sha(("None" if a is None else str(a)) + ("None" if t is None else str(t))) for a, t in rows]
+    assert got == want
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.integers(0, 10**9), st.lists(st.integers(1, 10), max_size=30))
+def test_courier_income_matches_brute_force(spark, total, ratings):
+    df = spark.createDataFrame([(Decimal(total), sum(ratings), len(ratings))], "s decimal(38,0), rs long, rc long")
+    got = df.select(F.round(courier_income(F.col("s"), F.col("rs"), F.col("rc")), 2).cast("decimal(18,2)")).first()[0]
+    s = Decimal(total)
+    if ratings and Decimal(sum(ratings)) / len(ratings) < 8:
+        want = max(s * Decimal("0.05"), Decimal(400))
+    elif ratings and Decimal(sum(ratings)) / len(ratings) >= 10:
+        want = min(s * Decimal("0.10"), Decimal(1000))
+    else:
+        want = s * Decimal("0.05")
+    assert got == want.quantize(Decimal("0.01"))
