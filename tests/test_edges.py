@@ -263,3 +263,17 @@ def test_courier_income_matches_brute_force(spark, total, ratings):
     else:
         want = s * Decimal("0.05")
     assert got == want.quantize(Decimal("0.01"))
+
+
+def test_decoding_captured_images_gives_the_rows_back(spark, small):
+    from tessera.sources.tables import read_table
+
+    payment = read_table(spark, small, "payment")
+    old = payment.where("payment_id % 3 = 0")
+    captured = changes.capture(payment, old, "payment_id").drop("change_kind")
+    images = changes.to_log_images(captured, "payment")
+    log = images.select(F.monotonically_increasing_id().alias("id"), "table_name",
+                        F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz").alias("time"), "values")
+    decoded = changes.decode(log, "payment").drop("log_id", "time")
+    assert sorted(map(tuple, decoded.collect())) == sorted(map(tuple, captured.collect()))
+    assert captured.count() == payment.count() - old.count()

@@ -57,3 +57,25 @@ def test_csv_export_with_quotes_commas_and_lines(spark, tmp_path):
     assert rows[2]["text_message"] == "two\nlines" and rows[2]["msg_group_id"] is None
     assert rows[3]["text_message"] == "None" and len(rows) == 3
     assert bad.count() == 0
+
+
+def test_failed_refresh_leaves_old_staging(spark, tmp_path):
+    import datetime as dt
+
+    from tessera.plans.warehouse import Warehouse, stage_rest
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    good = spark.createDataFrame([("o1", "2024-01-01 00:00:00", "d1", "c1", "a", None, 5, 1)],
+                                 "order_id string, order_date_created string, delivery_id string, deliveryman_id string, "
+                                 "delivery_address string, delivery_time string, rating int, tips int")
+    courier = spark.createDataFrame([("c1", "Ann")], "_id string, name string")
+    stage_rest(wh, good, courier, dt.datetime(2025, 1, 1))
+    bad_path = tmp_path / "bad.json"
+    bad_path.write_text('{"error": "unavailable"}', encoding="utf-8")
+    spark.dataSource.register(RestJsonSource)
+    broken = spark.read.format("rest_json").schema(DELIVERY_FIELDS).option("urls", bad_path.as_uri()).load()
+    with pytest.raises(Exception):
+        stage_rest(wh, broken, courier, dt.datetime(2025, 2, 1))
+    fresh = Warehouse(spark, wh.root)
+    assert [r["delivery_id"] for r in fresh.read_version("staging", "api_delivery").collect()] == ["d1"]
+    assert fresh.read_version("staging", "api_deliveryman").first()["inserted_at"] == dt.datetime(2025, 1, 1)
