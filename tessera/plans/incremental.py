@@ -121,7 +121,7 @@ def apply_pending(wh: Warehouse, delivery_mode: str = "replace") -> bool:
 
     # Facts: every delivery not yet a fact, matched to any known order version.
     if not wh.exists("dds", "dim_time") or not ({"api_delivery", "mongo_orders"} & set(pend)):
-        wh.ledger.mark_all(pend)
+        wh.mark_processed(pend)
         return True
     all_orders = newest(wh.staged("mongo_orders"))
     if delivery_mode == "append":
@@ -136,7 +136,7 @@ def apply_pending(wh: Warehouse, delivery_mode: str = "replace") -> bool:
     times = wh.read("dds", "dim_time")
     append_star_rows(star.fact_rows(candidates, all_orders, times, start=start), wh.path("dds", "fact_table"), key)
 
-    wh.ledger.mark_all(pend)
+    wh.mark_processed(pend)
     return True
 
 

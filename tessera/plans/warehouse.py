@@ -42,6 +42,7 @@ class Warehouse:
         """The same warehouse, reading only staging batches loaded at or before ``until``."""
         view = Warehouse(self.spark, self.root, until)
         view._versions = self._versions
+        view._processed = self._processed
         return view
 
     def __init__(self, spark: SparkSession, root: str, until=None):
@@ -50,6 +51,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.until = until
         self._versions: dict[str, str] = {}
+        self._processed: dict[str, dict] = {}
         self.watermarks = WatermarkStore(spark, f"{self.root}/meta/watermarks")
         self.ledger = batches.BatchLedger(spark, f"{self.root}/meta/ledger")
 
@@ -90,15 +92,47 @@ class Warehouse:
         except Exception:
             return False
 
+    def processed_batches(self, table: str) -> list:
+        """Load times of ``table``'s batches recorded as processed (one row per batch, read once)."""
+        if "rows" not in self._processed:
+            by_table: dict[str, list] = {}
+            for r in self.ledger.read().distinct().collect():
+                by_table.setdefault(r["table_name"], []).append(r["inserted_at"])
+            self._processed["rows"] = by_table
+        return self._processed["rows"].get(table, [])
+
+    def mark_processed(self, staged_batches: dict[str, DataFrame]) -> None:
+        """Commit batches to the ledger and forget the ledger rows read so far."""
+        self.ledger.mark_all(staged_batches)
+        self._processed.clear()
+
     def staged(self, table: str) -> DataFrame:
-        """A staging table with its processed flags applied from the ledger."""
+        """A staging table with its processed flags applied from the ledger.
+
+        Processed batches become a predicate on the batch partition column, so
+        reading only pending rows prunes the processed partitions at the scan.
+        """
+        done = self.processed_batches(table)
         if table.startswith("api_"):
             df = self.read_version("staging", table)
+            batch = F.col("inserted_at")
+            values = done
+            limit = None if self.until is None else F.lit(self.until).cast("timestamp_ntz")
         else:
-            df = self.read("staging", table)
-        if self.until is not None:
-            df = df.where(F.col("inserted_at") <= F.lit(self.until).cast("timestamp_ntz"))
-        return batches.with_flags(df, self.ledger.read(), table)
+            df = self.spark.read.parquet(self.path("staging", table))
+            batch = F.col(sinks.BATCH_PARTITION)
+            values = [batch_key(t) for t in done]
+            limit = None if self.until is None else F.lit(batch_key(self.until))
+        if limit is not None:
+            df = df.where(batch <= limit)
+        if values:
+            df = df.withColumn("flag", F.col("flag") | batch.isin(values))
+        return df.drop(sinks.BATCH_PARTITION) if sinks.BATCH_PARTITION in df.columns else df
+
+
+def batch_key(ts) -> str:
+    """Text value of a batch's partition: its load time to the microsecond (same order as the time)."""
+    return ts.strftime("%Y%m%dT%H%M%S%f")
 
 
 # ------------------------------------------------------------------ staging
@@ -199,7 +233,7 @@ def build_star(wh: Warehouse) -> None:
     )
     facts = star.fact_rows(delivery, orders, wh.read("dds", "dim_time"))
     facts.withColumn(sinks.BATCH_PARTITION, F.lit(key)).write.mode("overwrite").partitionBy(sinks.BATCH_PARTITION).parquet(wh.path("dds", "fact_table"))
-    wh.ledger.mark_all({t: wh.staged(t) for t in STAR_INPUTS})
+    wh.mark_processed({t: wh.staged(t) for t in STAR_INPUTS})
 
 
 def build_mart(wh: Warehouse, year: int, month: int) -> DataFrame:
