@@ -12,26 +12,32 @@ from tessera.sources.tables import read_table
 
 def change_log_since_watermark(spark: SparkSession, folder: str, table: str = "payment",
                                watermark=defaults.LOG_WATERMARK) -> DataFrame:
+    """Log rows of one source table strictly after the watermark, all four columns unchanged."""
     return changes.since(read_table(spark, folder, "change_log"), table, watermark)
 
 
 def decode_payment_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged payment image decoded by key name into typed columns, with log id and time."""
     return changes.decode(read_table(spark, folder, "change_log"), "payment")
 
 
 def decode_client_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged client image decoded by key name into typed columns, with log id and time."""
     return changes.decode(read_table(spark, folder, "change_log"), "client")
 
 
 def decode_dish_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged dish image decoded by key name into typed columns, with log id and time."""
     return changes.decode(read_table(spark, folder, "change_log"), "dish")
 
 
 def decode_category_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged category image decoded by key name into typed columns, with log id and time."""
     return changes.decode(read_table(spark, folder, "change_log"), "category")
 
 
 def current_client_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Current state of each client replayed from its logged versions, with their count."""
     return changes.current_state(read_table(spark, folder, "change_log"), "client")
 
 

@@ -50,30 +50,37 @@ def deliveries_in_month(spark: SparkSession, folder: str, year: int = defaults.R
 
 
 def flatten_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order documents as flat staging rows: ids and dates unwrapped, references collapsed, arrays as the parent id."""
     return documents.flatten_documents(read_table(spark, folder, "order_docs"))
 
 
 def flatten_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Client documents as flat staging rows."""
     return documents.flatten_documents(read_table(spark, folder, "customer_docs"))
 
 
 def flatten_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    """Restaurant documents as flat staging rows, the menu replaced by the parent id."""
     return documents.flatten_documents(read_table(spark, folder, "restaurant_docs"))
 
 
 def explode_ordered_dishes(spark: SparkSession, folder: str) -> DataFrame:
+    """Child table of ordered dishes: one text row per element, in array order."""
     return documents.explode_ordered_dishes(read_table(spark, folder, "order_docs"))
 
 
 def explode_order_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """Child table of order statuses; the opening status's order_date is read as its time."""
     return documents.explode_statuses(read_table(spark, folder, "order_docs"))
 
 
 def explode_restaurant_menu(spark: SparkSession, folder: str) -> DataFrame:
+    """Child table of restaurant menus: one text row per menu item."""
     return documents.explode_menu(read_table(spark, folder, "restaurant_docs"))
 
 
 def number_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense 1-based ordinal of every order document by its id text."""
     return documents.number_documents(read_table(spark, folder, "order_docs"))
 
 
@@ -92,22 +99,27 @@ def documents_changed_since(spark: SparkSession, folder: str, watermark=defaults
 
 
 def dim_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Client dimension: one row per client document with its contact fields as text."""
     return star.dim_clients(documents.flatten_documents(read_table(spark, folder, "customer_docs")))
 
 
 def dim_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    """Restaurant dimension: one row per restaurant document."""
     return star.dim_restaurants(documents.flatten_documents(read_table(spark, folder, "restaurant_docs")))
 
 
 def dim_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order dimension: money fields as text and the final status per order."""
     return star.dim_orders(documents.flatten_documents(read_table(spark, folder, "order_docs")))
 
 
 def dim_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery dimension: one row per delivery id with times, rating and tips."""
     return star.dim_delivery(rest.stage_delivery(read_table(spark, folder, "delivery")))
 
 
 def dim_deliveryman(spark: SparkSession, folder: str) -> DataFrame:
+    """Courier dimension: one row per courier record."""
     return star.dim_deliveryman(rest.stage_courier(read_table(spark, folder, "courier")))
 
 
@@ -137,6 +149,7 @@ def assign_surrogate_ids(spark: SparkSession, folder: str, current_max: int = 0)
 
 
 def orphan_order_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders naming a client or restaurant that no collection holds."""
     return quality.orphan_references(
         read_table(spark, folder, "order_docs"),
         read_table(spark, folder, "customer_docs"),
@@ -145,6 +158,7 @@ def orphan_order_references(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery records that drop out of the star, with the first failing reason."""
     return quality.unmatched_deliveries(
         rest.stage_delivery(read_table(spark, folder, "delivery")),
         read_table(spark, folder, "order_docs"),
@@ -153,6 +167,7 @@ def unmatched_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_time_dim_range(spark: SparkSession, folder: str, min_year: int = 2022) -> DataFrame:
+    """Time-dimension rows breaking the year, month or day range checks."""
     return quality.range_violations(dim_time(spark, folder), min_year)
 
 

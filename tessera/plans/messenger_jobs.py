@@ -12,10 +12,12 @@ from tessera.sources.tables import read_table
 
 
 def people(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed people rows (unreadable values as NULL)."""
     return messenger.conform_people(read_table(spark, folder, "people"))[0]
 
 
 def chat_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed chat-group rows (unreadable values as NULL)."""
     return messenger.conform_chat_groups(read_table(spark, folder, "chat_groups"))[0]
 
 
@@ -25,72 +27,89 @@ def chats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed people staging: columns matched by name and cast, in declared order."""
     return people(spark, folder)
 
 
 def conform_chat_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed chat-group staging: ids and creation times cast, names kept as given."""
     return chat_groups(spark, folder)
 
 
 def conform_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed chats staging: repeated lines collapsed, times cut to microseconds."""
     return messenger.conform_chats(read_table(spark, folder, "chats"))[0]
 
 
 def hub_people(spark: SparkSession, folder: str, load_ts=defaults.LOAD_TS) -> DataFrame:
+    """People hub: one hashed key per person id."""
     return vault.hub_people(people(spark, folder), load_ts)
 
 
 def hub_groups(spark: SparkSession, folder: str, load_ts=defaults.LOAD_TS) -> DataFrame:
+    """Group hub: hashed key, group id and creation time."""
     return vault.hub_groups(chat_groups(spark, folder), load_ts)
 
 
 def hub_messages(spark: SparkSession, folder: str, load_ts=defaults.LOAD_TS) -> DataFrame:
+    """Message hub: hashed key, message id and time, one row per message."""
     return vault.hub_messages(chats(spark, folder), load_ts)
 
 
 def sat_person(spark: SparkSession, folder: str, load_ts=defaults.LOAD_TS) -> DataFrame:
+    """Person satellite: descriptive attributes under the person key."""
     return vault.sat_person(people(spark, folder), load_ts)
 
 
 def sat_group(spark: SparkSession, folder: str, load_ts=defaults.LOAD_TS) -> DataFrame:
+    """Group satellite: title and a constant active status."""
     return vault.sat_group(chat_groups(spark, folder), load_ts)
 
 
 def sat_message(spark: SparkSession, folder: str, load_ts=defaults.LOAD_TS) -> DataFrame:
+    """Message satellite: text, unhashed sender and recipient, constant sent status."""
     return vault.sat_message(chats(spark, folder), load_ts)
 
 
 def link_group_message(spark: SparkSession, folder: str, load_ts=defaults.LOAD_TS) -> DataFrame:
+    """Link between each message and its group."""
     return vault.link_group_message(chats(spark, folder), load_ts)
 
 
 def link_group_owner(spark: SparkSession, folder: str, load_ts=defaults.LOAD_TS) -> DataFrame:
+    """Link between each group and its owner; its key is the owner alone."""
     return vault.link_group_owner(chat_groups(spark, folder), load_ts)
 
 
 def link_person_message(spark: SparkSession, folder: str, load_ts=defaults.LOAD_TS) -> DataFrame:
+    """Link between each message and its sender."""
     return vault.link_person_message(chats(spark, folder), load_ts)
 
 
 def message_counts_per_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct messages and distinct senders per chat group."""
     return marts.message_counts_per_group(chats(spark, folder))
 
 
 def top_groups(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The k groups with most distinct messages, ranked, ties to the smaller group hash."""
     return rank_top_groups(chats(spark, folder), k)
 
 
 def top_group_messages(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Distinct messages of the k busiest groups."""
     c = chats(spark, folder)
     return marts.top_group_messages(c, rank_top_groups(c, k))
 
 
 def top_group_authors(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Distinct senders of the k busiest groups' messages."""
     c = chats(spark, folder)
     return marts.top_group_authors(c, rank_top_groups(c, k))
 
 
 def people_age_bands(spark: SparkSession, folder: str, as_of=defaults.AS_OF) -> DataFrame:
+    """Age by calendar year as of a date, and its band, for every person."""
     return marts.people_age_bands(people(spark, folder), as_of)
 
 
