@@ -160,8 +160,11 @@ def incremental_load(wh: Warehouse, sources: dict[str, DataFrame], load_ts, year
 
     stage_rest(wh, sources["delivery"], sources["courier"], load_ts)
     loaded_log = stage_log(wh, sources["change_log"], load_ts, log_mark)
+    # A document without an update time cannot be placed against the mark, so it counts as changed.
     changed = {
-        name: sources[table].where(bdate("update_time") > F.lit(doc_mark).cast("timestamp_ntz"))
+        name: sources[table].where(
+            (bdate("update_time") > F.lit(doc_mark).cast("timestamp_ntz")) | bdate("update_time").isNull()
+        )
         for name, table in (("orders", "order_docs"), ("clients", "customer_docs"), ("restaurants", "restaurant_docs"))
     }
     stage_documents(wh, changed, load_ts, replace=False)
