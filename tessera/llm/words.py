@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -75,6 +75,14 @@ def text_chunks(column: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int
         first = last
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each run of bytes ``data[start:end]``."""
+    sums = np.empty(len(data) + 1, np.uint64)
+    sums[0] = 0
+    np.cumsum(_BYTE[data] * _power(_BASE, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[np.minimum(starts, len(data) - 1)])
+
+
 @dataclass
 class Words:
     """Words of several texts in order: hash, first and end byte, and the text each is in."""
@@ -102,10 +110,7 @@ def words_of(texts: Texts, lower: bool = True) -> Words:
     final[:-1] &= ~inside[1:]
     final[edges[edges > 0] - 1] = inside[edges[edges > 0] - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(final) + 1
-    sums = np.empty(n + 1, np.uint64)
-    sums[0] = 0
-    np.cumsum(_BYTE[_LOWER[data] if lower else data] * _power(_BASE, n), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power(_INVERSE, n)[starts])
+    hashes = hash_spans(_LOWER[data] if lower else data, starts, ends)
     counts = np.diff(np.searchsorted(starts, texts.offsets))
     return Words(hashes, starts, ends, np.repeat(np.arange(len(texts)), counts), counts)
 
