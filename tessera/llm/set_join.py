@@ -33,7 +33,7 @@ from tessera.llm.groups import whole_groups
 from tessera.llm.store import Workspace, keep_ids
 from tessera.llm.words import distinct_by_text, mix, shingles_of, text_chunks, words_of
 
-BITS = 2048
+BITS = 512
 SKETCH_BITS = 20
 SKETCH_BLOCK = 1 << 14
 LARGEST_LIGHT = 24
@@ -248,14 +248,19 @@ def _remaining_pairs(members: DataFrame, lists: DataFrame, labels: DataFrame, pe
         "i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
 
     def compare(f: pd.DataFrame) -> np.ndarray:
-        own, ids, n, part = f["own"].to_numpy(), f["doc_id"].to_numpy(), f["n_shingles"].to_numpy(), f["component"].to_numpy()
+        own, ids, n, part, first = (f[c].to_numpy() for c in ("own", "doc_id", "n_shingles", "component", "indexed"))
         bits, across, found = _words(f["bits"]), f["i"].iloc[0] != f["j"].iloc[0], [np.zeros((0, 2), np.int64)]
-        for k in range(len(f) - 1):
-            with_k = np.flatnonzero((part[k + 1 :] != part[k]) & ((own[k + 1 :] != own[k]) if across else True)
-                                    & (100 * np.minimum(n[k + 1 :], n[k]) >= percent * np.maximum(n[k + 1 :], n[k]))) + k + 1
-            if len(with_k):
-                with_k = with_k[_can_link(bits[with_k], bits[k], n[with_k], n[k], percent)]
-                found.append(np.sort(np.stack([ids[with_k], np.full(len(with_k), ids[k])], 1), 1))
+        for k in range(0, len(f), 64):
+            some = np.arange(k, min(k + 64, len(f)))[:, None]
+            others = np.arange(k, len(f))[None]
+            fits = (part[some] != part[others]) & (100 * np.minimum(n[some], n[others]) >= percent * np.maximum(n[some], n[others]))
+            fits &= (others > some) & (first[some] & (n[some] <= n[others]) | first[others] & (n[others] <= n[some]))
+            if across:
+                fits &= own[some] != own[others]
+            a, b = np.nonzero(fits)
+            a, b = a + k, b + k
+            near = _can_link(bits[a], bits[b], n[a], n[b], percent)
+            found.append(np.sort(np.stack([ids[a[near]], ids[b[near]]], 1), 1))
         return np.concatenate(found)
 
     def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -285,7 +290,10 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
         sets.where("n_shingles > 0").groupBy("set_id")
         .agg(F.min(F.struct("doc_id", "n_shingles", "prefix", "bits", "anchors", "others")).alias("s")).select("set_id", "s.*"))
 
-    entries = classes.select("doc_id", F.explode("prefix").alias("token"))
+    # A similar set that is no smaller shares one of the first of these tokens, so they suffice for the smaller side.
+    indexed = F.col("at") <= F.col("n_shingles") - F.ceil(2 * percent * F.col("n_shingles") / (100 + percent))
+    entries = classes.select("doc_id", "n_shingles", F.posexplode("prefix").alias("at", "token")).select(
+        "doc_id", "token", indexed.alias("indexed"))
     shared = entries.groupBy("token").agg(F.count("*").alias("m")).where("m > 1").select("token")
     lists = work.save(entries.join(shared, "token"))
     counts = lists.groupBy("doc_id").agg(F.count("*").alias("listed"))
