@@ -3,8 +3,7 @@
 A batch is the set of staged rows sharing one ``inserted_at``. Staging files
 are never rewritten to flip ``flag``; instead a small ledger records which
 batches of which table the star has consumed, and the effective flag is the
-stored one or the ledger's. The ledger has one row per batch, so joining it is
-a broadcast.
+stored one or the ledger's.
 """
 
 from __future__ import annotations
@@ -12,17 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LEDGER_SCHEMA = "table_name string, inserted_at timestamp_ntz"
-
+from tessera.sources.tables import read_if_written
 
-def with_flags(staged: DataFrame, ledger: DataFrame, table: str) -> DataFrame:
-    """``staged`` with ``flag`` true for rows of batches recorded in ``ledger`` for ``table``."""
-    done = ledger.where(F.col("table_name") == table).select("inserted_at", F.lit(True).alias("_done")).distinct()
-    return (
-        staged.join(F.broadcast(done), "inserted_at", "left")
-        .withColumn("flag", F.col("flag") | F.coalesce(F.col("_done"), F.lit(False)))
-        .select(*staged.columns)
-    )
+LEDGER_SCHEMA = "table_name string, inserted_at timestamp_ntz"
 
 
 def latest_batch(staged: DataFrame) -> DataFrame:
@@ -36,11 +27,6 @@ def pending(staged: DataFrame) -> DataFrame:
     return staged.where(~F.col("flag"))
 
 
-def pending_batches(staged: DataFrame) -> list:
-    """Load times of unprocessed batches, oldest first (one value per batch)."""
-    return [r[0] for r in pending(staged).select("inserted_at").distinct().orderBy("inserted_at").collect()]
-
-
 class BatchLedger:
     """Append-only ledger of processed batches stored under ``path``."""
 
@@ -49,10 +35,8 @@ class BatchLedger:
         self.path = path
 
     def read(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
-        except Exception:
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        written = read_if_written(self.spark, self.path, LEDGER_SCHEMA)
+        return self.spark.createDataFrame([], LEDGER_SCHEMA) if written is None else written
 
     def mark(self, table: str, staged_batch: DataFrame) -> None:
         """Record the batches present in ``staged_batch`` as processed for ``table``."""

@@ -15,6 +15,10 @@ from pyspark.sql import types as T
 from tessera.operators.keys import dense_ids
 
 
+# Years up to this one break the time dimension's range check.
+LEAST_YEAR = 2022
+
+
 def dimension(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Project and rename: ``mapping`` is output column -> input column, in output order."""
     return df.select(*[F.col(f"`{src}`").alias(out) for out, src in mapping.items()])
@@ -76,9 +80,15 @@ def dim_deliveryman(staged_courier: DataFrame) -> DataFrame:
     return dimension(staged_courier, COURIER_DIM)
 
 
-def time_rows(time_marks: DataFrame, start: int = 0) -> DataFrame:
-    """Time-dimension rows for the distinct non-NULL ``time_mark`` values, ids from start+1."""
+def time_rows(time_marks: DataFrame, start: int = 0, least_year: int | None = LEAST_YEAR) -> DataFrame:
+    """Time-dimension rows for the distinct non-NULL ``time_mark`` values, ids from start+1.
+
+    Times of years up to ``least_year`` break the dimension's range check and have no row, so their
+    deliveries stay out of the fact too; months and days are in range for any time.
+    """
     marks = time_marks.select("time_mark").where(F.col("time_mark").isNotNull()).distinct()
+    if least_year is not None:
+        marks = marks.where(F.year("time_mark") > least_year)
     numbered = dense_ids(marks, ["time_mark"], start=start)
     tm = F.col("time_mark")
     return numbered.select(
@@ -91,9 +101,9 @@ def time_rows(time_marks: DataFrame, start: int = 0) -> DataFrame:
     )
 
 
-def dim_time(staged_delivery: DataFrame, start: int = 0) -> DataFrame:
-    """One row per distinct order timestamp of the deliveries."""
-    return time_rows(staged_delivery.select(F.col("order_date_created").alias("time_mark")), start)
+def dim_time(staged_delivery: DataFrame, start: int = 0, least_year: int | None = LEAST_YEAR) -> DataFrame:
+    """One row per distinct order timestamp of the deliveries that passes the range check."""
+    return time_rows(staged_delivery.select(F.col("order_date_created").alias("time_mark")), start, least_year)
 
 
 def dim_time_append(existing: DataFrame, staged_delivery: DataFrame) -> DataFrame:

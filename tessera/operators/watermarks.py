@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.text import bdate, truncate_to_second
+from tessera.sources.tables import read_if_written
 
 # Lowest document watermark the loader ever stores.
 DOCUMENT_FLOOR = dt.datetime(2010, 4, 22, 10, 7, 2)
@@ -60,10 +61,8 @@ class WatermarkStore:
         self.path = path
 
     def entries(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
-        except Exception:
-            return self.spark.createDataFrame([], STORE_SCHEMA)
+        written = read_if_written(self.spark, self.path, STORE_SCHEMA)
+        return self.spark.createDataFrame([], STORE_SCHEMA) if written is None else written
 
     def current(self) -> DataFrame:
         latest = Window.partitionBy("source").orderBy(F.desc("committed_at"))
@@ -78,12 +77,9 @@ class WatermarkStore:
         row = self.current().where(F.col("source") == source).first()
         return None if row is None else row["watermark"]
 
-    def has(self, source: str) -> bool:
-        return self.current().where(F.col("source") == source).first() is not None
-
-    def set(self, source: str, mark: DataFrame) -> None:
-        """Commit ``mark`` (one row, column ``watermark``) for ``source``; a NULL mark is not stored."""
-        value = mark.first()["watermark"]
+    def set(self, source: str, mark: DataFrame | dt.datetime | None) -> None:
+        """Commit ``mark`` (a time, or one row with column ``watermark``) for ``source``; a NULL mark is not stored."""
+        value = mark.first()["watermark"] if isinstance(mark, DataFrame) else mark
         if value is None:
             return
         self.spark.createDataFrame(

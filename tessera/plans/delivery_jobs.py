@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import documents, marts, quality, rest, star, watermarks
 from tessera.operators.keys import dense_ids
 from tessera.plans import defaults
+from tessera.sources import sinks
 from tessera.sources.tables import read_table
 
 
@@ -19,12 +20,19 @@ def _detail(spark: SparkSession, folder: str, year: int | None = None, month: in
     )
 
 
-def courier_income_mart(spark: SparkSession, folder: str, year: int | None = defaults.REPORT_YEAR,
-                        month: int | None = defaults.REPORT_MONTH, as_of=None) -> DataFrame:
-    """Monthly courier income mart; without year and month, the month before ``as_of``."""
+def courier_income(spark: SparkSession, folder: str, year: int, month: int) -> DataFrame:
+    """Income of every courier with deliveries in the month."""
+    return marts.courier_income_mart(_detail(spark, folder, year, month), year, month)
+
+
+def courier_income_mart(spark: SparkSession, folder: str, year: int | None = None, month: int | None = None,
+                        as_of=defaults.AS_OF, target: str | None = None) -> DataFrame:
+    """Write the income mart of a month, by default the one before ``as_of``, whole to ``target`` and return it."""
     if year is None or month is None:
         year, month = marts.previous_month(as_of)
-    return marts.courier_income_mart(_detail(spark, folder, year, month), year, month)
+    path = f"{target or sinks.new_run_dir(spark, 'courier_income')}/deliveryman_income"
+    sinks.overwrite(courier_income(spark, folder, year, month), path)
+    return spark.read.parquet(path)
 
 
 def courier_income_all_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,8 +53,8 @@ def courier_totals(spark: SparkSession, folder: str) -> DataFrame:
 def deliveries_in_month(spark: SparkSession, folder: str, year: int = defaults.REPORT_YEAR,
                         month: int = defaults.REPORT_MONTH) -> DataFrame:
     """Deliveries whose delivery time falls in the month."""
-    d = rest.stage_delivery(read_table(spark, folder, "delivery")).dropDuplicates(["delivery_id"])
-    return marts.in_month(d, year, month).select("delivery_id", "deliveryman_id", "delivery_time")
+    return marts.deliveries_from_records(read_table(spark, folder, "delivery"), year, month).select(
+        "delivery_id", "deliveryman_id", "delivery_time")
 
 
 def flatten_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,16 +131,9 @@ def dim_deliveryman(spark: SparkSession, folder: str) -> DataFrame:
     return star.dim_deliveryman(rest.stage_courier(read_table(spark, folder, "courier")))
 
 
-def dim_time(spark: SparkSession, folder: str, min_year: int | None = None) -> DataFrame:
-    """Time dimension of the delivery order timestamps.
-
-    With ``min_year`` the rows breaking the range checks are refused: the job
-    raises instead of returning them.
-    """
-    times = star.dim_time(rest.stage_delivery(read_table(spark, folder, "delivery")))
-    if min_year is not None and quality.range_violations(times, min_year).limit(1).count() > 0:
-        raise ValueError(f"time dimension has years not above {min_year}, or months or days out of range")
-    return times
+def dim_time(spark: SparkSession, folder: str, least_year: int | None = star.LEAST_YEAR) -> DataFrame:
+    """Time dimension of the delivery order timestamps; those that break the range check are left out."""
+    return star.dim_time(rest.stage_delivery(read_table(spark, folder, "delivery")), least_year=least_year)
 
 
 def fact_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,7 +169,7 @@ def unmatched_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_time_dim_range(spark: SparkSession, folder: str, min_year: int = 2022) -> DataFrame:
     """Time-dimension rows breaking the year, month or day range checks."""
-    return quality.range_violations(dim_time(spark, folder), min_year)
+    return quality.range_violations(dim_time(spark, folder, least_year=None), min_year)
 
 
 def document_watermark(spark: SparkSession, folder: str) -> DataFrame:

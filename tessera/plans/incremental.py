@@ -12,12 +12,15 @@ actually loaded.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import bdate
 from tessera.operators import batches, changes, star, watermarks
-from tessera.plans.warehouse import Warehouse, build_mart, stage_documents, stage_log, stage_rest
+from tessera.plans.warehouse import COLLECTIONS, Warehouse, build_mart, stage_documents, stage_log, stage_rest
 from tessera.sources import sinks
 
 
@@ -28,13 +31,11 @@ def _latest_by_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
 def upsert_dimension(wh: Warehouse, table: str, pending_rows: DataFrame, key: str) -> None:
     """Replace rows of dimension ``table`` by pending rows with the same key, append new keys."""
     cols = pending_rows.columns
-    new = pending_rows.select(*cols, F.lit(1).alias("_rank"))
-    try:
-        current = wh.read_version("dds", table).select(*cols, F.lit(0).alias("_rank"))
-        merged = current.unionByName(new)
-    except FileNotFoundError:
-        merged = new
-    wh.write_version(_latest_by_key(merged, key, ["_rank"]).select(*cols), "dds", table)
+    new = latest = pending_rows.dropDuplicates([key])
+    if sinks.current_location(wh.spark, wh.path("dds", table)) is not None:
+        # Only the few pending rows are ranked; the dimension loses the keys they replace.
+        new = wh.read_version("dds", table).select(*cols).join(latest.select(key), key, "left_anti").select(*cols).unionByName(latest)
+    wh.write_version(new, "dds", table)
 
 
 def replace_dimension(wh: Warehouse, table: str, pending_rows: DataFrame) -> bool:
@@ -63,11 +64,6 @@ def pending_summary(wh: Warehouse) -> dict[str, tuple]:
     return {t: found.get(t, (0, None, None)) for t in STAR_STAGING}
 
 
-def pending_counts(wh: Warehouse) -> dict[str, int]:
-    """Unprocessed rows per staging table."""
-    return {t: v[0] for t, v in pending_summary(wh).items()}
-
-
 def _batch_key(newest) -> str:
     """Partition value of the star rows added by a step: its newest pending load time."""
     return newest.strftime("%Y%m%dT%H%M%S%f")
@@ -158,28 +154,38 @@ def incremental_load(wh: Warehouse, sources: dict[str, DataFrame], load_ts, year
     if log_mark is None or doc_mark is None:
         raise ValueError("no watermark is stored; run a full load first")
 
-    stage_rest(wh, sources["delivery"], sources["courier"], load_ts)
-    loaded_log = stage_log(wh, sources["change_log"], load_ts, log_mark)
+    wh.start_load("changes", load_ts)
+    # The new marks are read first and bound what is staged: rows written meanwhile wait for the next run.
+    new_log_mark = watermarks.log_watermark(sources["change_log"]).first()["watermark"]
+    new_doc_mark = full_document_mark(sources[table] for table in COLLECTIONS.values())
+    up_to = lambda time, mark: F.lit(True) if mark is None else time <= F.lit(mark).cast("timestamp_ntz")
+    stage_rest(wh, sources["delivery"], sources["courier"], load_ts, keep_equal=True)
+    stage_log(wh, sources["change_log"].where(up_to(F.col("time"), new_log_mark)), load_ts, log_mark)
     # A document without an update time cannot be placed against the mark, so it counts as changed.
     changed = {
         name: sources[table].where(
-            (bdate("update_time") > F.lit(doc_mark).cast("timestamp_ntz")) | bdate("update_time").isNull()
+            (bdate("update_time") > F.lit(doc_mark).cast("timestamp_ntz")) & up_to(bdate("update_time"), new_doc_mark)
+            | bdate("update_time").isNull()
         )
-        for name, table in (("orders", "order_docs"), ("clients", "customer_docs"), ("restaurants", "restaurant_docs"))
+        for name, table in COLLECTIONS.items()
     }
     stage_documents(wh, changed, load_ts, replace=False)
     apply_pending(wh)
     mart = build_mart(wh, year, month)
 
-    wh.watermarks.set(watermarks.LOG_SOURCE, watermarks.log_watermark(loaded_log))
-    times = None
-    for docs in changed.values():
-        t = docs.select(bdate("update_time").alias("t"))
-        times = t if times is None else times.unionByName(t)
-    wh.watermarks.set(watermarks.DOCUMENT_SOURCE, times.agg(F.max("t").alias("watermark")))
+    for source, old, new in ((watermarks.LOG_SOURCE, log_mark, new_log_mark), (watermarks.DOCUMENT_SOURCE, doc_mark, new_doc_mark)):
+        if new is not None and new > old:
+            wh.watermarks.set(source, new)
+    wh.finish_load("changes", load_ts)
     return mart
 
 
+def full_document_mark(collections: Iterable[DataFrame]):
+    """Largest update time at full precision, so later changes in the same second are not skipped."""
+    times = reduce(DataFrame.unionByName, [docs.select(bdate("update_time").alias("t")) for docs in collections])
+    return times.agg(F.max("t")).first()[0]
+
+
 def catch_up(wh: Warehouse, delivery_mode: str = "append") -> int:
     """Apply pending batches one at a time, oldest first, until none is left; returns the passes made.
 

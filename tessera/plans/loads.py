@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import batches, documents, messenger, vault, watermarks
 from tessera.operators.marts import age_group_mart
+from tessera.operators.staging import stamp_audit
 from tessera.plans import defaults
-from tessera.plans.warehouse import COLLECTIONS, Warehouse, build_mart, build_star, stage_documents, stage_log, stage_relational, stage_rest
+from tessera.plans.incremental import full_document_mark
+from tessera.plans.warehouse import COLLECTIONS, Warehouse, build_mart, build_star, stage_documents, stage_log, stage_relational, stage_rest, staged_log_versions
 from tessera.sources import sinks
 from tessera.sources.tables import read_table
 
@@ -39,35 +43,50 @@ def document_full_staging(spark: SparkSession, folder: str, load_ts=defaults.LOA
     collections = _collections(spark, folder)
     stage_documents(wh, collections, load_ts)
     wh.watermarks.set(watermarks.DOCUMENT_SOURCE, watermarks.document_watermark(*collections.values()))
+    wh.finish_load("documents", load_ts)
     return wh.read("staging", "mongo_orders")
 
 
-def document_delta_staging(spark: SparkSession, folder: str, watermark=defaults.DOCUMENT_WATERMARK,
-                           load_ts=defaults.LOAD_TS, target: str | None = None) -> DataFrame:
-    """Append documents changed after ``watermark`` (cut to seconds) and advance the document mark.
+def document_delta_staging(spark: SparkSession, folder: str, target: str, load_ts=None, watermark=None) -> DataFrame:
+    """Append documents changed after the mark stored in ``target`` (cut to seconds) and advance it.
 
+    ``watermark`` overrides the stored mark; without either the job fails. The
+    load time is now unless given, and must not be one of an earlier load.
     Returns the staged orders of this batch.
     """
+    wh, load_ts = Warehouse(spark, target), load_ts or dt.datetime.now()
+    watermark = watermark or wh.watermarks.get(watermarks.DOCUMENT_SOURCE)
     if watermark is None:
         raise ValueError("no document watermark is stored; run a full load first")
-    wh = _warehouse(spark, target, "document_delta")
+    wh.start_load("documents", load_ts)
     changed = {n: documents.changed_since(df, watermark) for n, df in _collections(spark, folder).items()}
+    mark = watermarks.loaded_document_watermark(*changed.values()).first()["watermark"]
+    next_second = F.lit(mark and mark + dt.timedelta(seconds=1)).cast("timestamp_ntz")
+    changed = {n: df.where(documents.bdate("update_time") < next_second) for n, df in changed.items()}
     stage_documents(wh, changed, load_ts, replace=False)
-    wh.watermarks.set(watermarks.DOCUMENT_SOURCE, watermarks.loaded_document_watermark(*changed.values()))
-    return wh.read("staging", "mongo_orders").where(F.col("inserted_at") == F.lit(load_ts).cast("timestamp_ntz"))
+    wh.watermarks.set(watermarks.DOCUMENT_SOURCE, mark)
+    wh.finish_load("documents", load_ts)
+    return wh.staged_batch("mongo_orders", stamp_audit(documents.flatten_documents(changed["orders"]), load_ts), load_ts)
 
 
-def change_log_delta_staging(spark: SparkSession, folder: str, watermark=defaults.LOG_WATERMARK,
-                             load_ts=defaults.LOAD_TS, target: str | None = None) -> DataFrame:
-    """Decode log rows after ``watermark`` into each table's staging; advance the log mark.
+def change_log_delta_staging(spark: SparkSession, folder: str, target: str, load_ts=None, watermark=None) -> DataFrame:
+    """Decode log rows after the mark stored in ``target`` into each table's staging and advance it.
 
-    Returns the staged payment versions of this batch.
+    ``watermark`` and ``load_ts`` are as for the documents. Returns the staged
+    payment versions of this batch.
     """
-    wh = _warehouse(spark, target, "log_delta")
-    loaded = stage_log(wh, read_table(spark, folder, "change_log"), load_ts, watermark)
-    wh.watermarks.set(watermarks.LOG_SOURCE, watermarks.log_watermark(loaded))
-    staged = wh.read("staging", "pg_payment_log")
-    return staged.where(F.col("inserted_at") == F.lit(load_ts).cast("timestamp_ntz")).select(
+    wh, load_ts = Warehouse(spark, target), load_ts or dt.datetime.now()
+    watermark = watermark or wh.watermarks.get(watermarks.LOG_SOURCE)
+    if watermark is None:
+        raise ValueError("no log watermark is stored; run a full load first")
+    wh.start_load("log", load_ts)
+    log = read_table(spark, folder, "change_log")
+    since = log.where(F.col("time") > F.lit(watermark).cast("timestamp_ntz"))
+    mark = watermarks.log_watermark(since).first()["watermark"]
+    stage_log(wh, since.where(F.col("time") <= F.lit(mark).cast("timestamp_ntz")), load_ts)
+    wh.watermarks.set(watermarks.LOG_SOURCE, mark)
+    wh.finish_load("log", load_ts)
+    return wh.staged_batch("pg_payment_log", staged_log_versions(log, "payment", load_ts), load_ts).select(
         "payment_id", "client_id", "dish_id", "dish_amount", "order_id",
         F.col("order_time").cast("timestamp_ntz").alias("order_time"),
         "order_sum", "tips", F.col("log_id").cast("long").alias("log_id"), "inserted_at", "flag",
@@ -94,10 +113,12 @@ def store_watermarks(spark: SparkSession, folder: str, target: str | None = None
 
 
 def _stage_all(spark: SparkSession, folder: str, wh: Warehouse, load_ts) -> None:
-    """Stage every source whole, REST first so an unreadable resource fails before other writes."""
-    stage_rest(wh, read_table(spark, folder, "delivery"), read_table(spark, folder, "courier"), load_ts)
-    stage_relational(wh, {t: read_table(spark, folder, t) for t in RELATIONAL}, load_ts)
-    stage_documents(wh, _collections(spark, folder), load_ts)
+    """Stage every source whole; all are opened first, so an unreadable one fails before any write."""
+    delivery, courier = read_table(spark, folder, "delivery"), read_table(spark, folder, "courier")
+    relational, collections = {t: read_table(spark, folder, t) for t in RELATIONAL}, _collections(spark, folder)
+    stage_rest(wh, delivery, courier, load_ts)
+    stage_relational(wh, relational, load_ts)
+    stage_documents(wh, collections, load_ts)
 
 
 def star_full_build(spark: SparkSession, folder: str, load_ts=defaults.LOAD_TS, target: str | None = None) -> DataFrame:
@@ -112,24 +133,18 @@ def warehouse_full_load(spark: SparkSession, folder: str, load_ts=defaults.LOAD_
                         month: int = defaults.REPORT_MONTH, target: str | None = None) -> DataFrame:
     """Full load: every source to staging, the star, both marks (full precision) and the income mart."""
     wh = _warehouse(spark, target, "warehouse")
+    # Marks are taken before staging: a row written meanwhile is loaded again by the next run rather than skipped.
+    log_mark = watermarks.log_watermark(read_table(spark, folder, "change_log")).first()["watermark"]
+    document_mark = full_document_mark(_collections(spark, folder).values())
     _stage_all(spark, folder, wh, load_ts)
     build_star(wh)
     mart = build_mart(wh, year, month)
-    collections = _collections(spark, folder)
-    wh.watermarks.set(watermarks.LOG_SOURCE, watermarks.log_watermark(read_table(spark, folder, "change_log")))
-    wh.watermarks.set(watermarks.DOCUMENT_SOURCE, _document_mark_full_precision(collections))
+    wh.watermarks.set(watermarks.LOG_SOURCE, log_mark)
+    wh.watermarks.set(watermarks.DOCUMENT_SOURCE, document_mark)
+    wh.finish_load("changes", load_ts)
     return mart
 
 
-def _document_mark_full_precision(collections: dict[str, DataFrame]) -> DataFrame:
-    """Largest update time at full precision, so later changes in the same second are not skipped."""
-    times = None
-    for docs in collections.values():
-        t = docs.select(documents.bdate("update_time").alias("t"))
-        times = t if times is None else times.unionByName(t)
-    return times.agg(F.max("t").alias("watermark"))
-
-
 def latest_pending_batch(spark: SparkSession, folder: str, load_ts=defaults.LOAD_TS, target: str | None = None) -> DataFrame:
     """Stage delivery records as a batch and return the unprocessed rows of the newest batch."""
     wh = _warehouse(spark, target, "pending")
@@ -198,20 +213,11 @@ def messenger_vault_load(spark: SparkSession, folder: str, load_ts=defaults.LOAD
 
 def vault_age_mart(dds: dict[str, DataFrame], as_of, k: int = 5) -> DataFrame:
     """The age mart over vault tables: busiest groups by linked messages, their senders, their ages."""
-    messages = dds["L_groups"].join(dds["h_chats"].select("hk_msg_id", "msg_id"), "hk_msg_id")
-    senders = dds["L_person_chat"].join(dds["h_chats"].select("hk_msg_id", "msg_id"), "hk_msg_id").join(
-        dds["h_people"].select("hk_person_id", F.col("person_id").alias("msg_from")), "hk_person_id"
-    )
-    chats = messages.select("msg_id", "hk_group_id").join(senders.select("msg_id", "msg_from"), "msg_id", "left")
-    counts = chats.groupBy("hk_group_id").agg(F.countDistinct("msg_id").alias("message_count"))
-    top = counts.orderBy(F.desc("message_count"), F.asc("hk_group_id")).limit(k)
-    authors = (
-        chats.join(F.broadcast(top.select("hk_group_id")), "hk_group_id", "left_semi")
-        .where(F.col("msg_from").isNotNull())
-        .select(F.col("msg_from").alias("person_id"))
-        .distinct()
-    )
-    people = dds["s_person_info"].join(dds["h_people"], "hk_person_id").select(F.col("person_id").alias("id"), "date_of_birthday")
+    counts = dds["L_groups"].groupBy("hk_group_id").agg(F.countDistinct("hk_msg_id").alias("message_count"))
+    top = counts.orderBy(F.desc("message_count"), F.asc("hk_group_id")).limit(k).select("hk_group_id")
+    messages = dds["L_groups"].join(F.broadcast(top), "hk_group_id", "left_semi").select("hk_msg_id")
+    authors = dds["L_person_chat"].join(messages, "hk_msg_id", "left_semi").select(F.col("hk_person_id").alias("person_id")).distinct()
+    people = dds["s_person_info"].select(F.col("hk_person_id").alias("id"), "date_of_birthday")
     return age_group_mart(authors, people, as_of)
 
 

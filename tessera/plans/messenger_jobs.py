@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import marts, messenger, quality, vault
 from tessera.operators.marts import top_groups as rank_top_groups
 from tessera.plans import defaults
+from tessera.sources import sinks
 from tessera.sources.tables import read_table
 
 
@@ -26,19 +27,28 @@ def chats(spark: SparkSession, folder: str) -> DataFrame:
     return messenger.typed_chats(read_table(spark, folder, "chats"))
 
 
-def conform_people(spark: SparkSession, folder: str) -> DataFrame:
+def _typed(spark: SparkSession, folder: str, table: str, conform, target: str | None) -> DataFrame:
+    """Write typed rows, and raw those with an unreadable value, under ``target``; return the typed ones."""
+    root = target or sinks.new_run_dir(spark, table)
+    typed, unreadable = conform(read_table(spark, folder, table))
+    sinks.overwrite(unreadable, f"{root}/quarantine/{table}")
+    sinks.overwrite(typed, f"{root}/stg/{table}")
+    return spark.read.parquet(f"{root}/stg/{table}")
+
+
+def conform_people(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Typed people staging: columns matched by name and cast, in declared order."""
-    return people(spark, folder)
+    return _typed(spark, folder, "people", messenger.conform_people, target)
 
 
-def conform_chat_groups(spark: SparkSession, folder: str) -> DataFrame:
+def conform_chat_groups(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Typed chat-group staging: ids and creation times cast, names kept as given."""
-    return chat_groups(spark, folder)
+    return _typed(spark, folder, "chat_groups", messenger.conform_chat_groups, target)
 
 
-def conform_chats(spark: SparkSession, folder: str) -> DataFrame:
+def conform_chats(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Typed chats staging: repeated lines collapsed, times cut to microseconds."""
-    return messenger.conform_chats(read_table(spark, folder, "chats"))[0]
+    return _typed(spark, folder, "chats", messenger.conform_chats, target)
 
 
 def hub_people(spark: SparkSession, folder: str, load_ts=defaults.LOAD_TS) -> DataFrame:
@@ -113,7 +123,14 @@ def people_age_bands(spark: SparkSession, folder: str, as_of=defaults.AS_OF) ->
     return marts.people_age_bands(people(spark, folder), as_of)
 
 
-def age_group_mart(spark: SparkSession, folder: str, as_of=defaults.AS_OF, k: int = 5) -> DataFrame:
+def age_group_mart(spark: SparkSession, folder: str, as_of=defaults.AS_OF, k: int = 5, target: str | None = None) -> DataFrame:
+    """Write the age profile of the busiest groups' authors whole to ``target`` and return it."""
+    path = f"{target or sinks.new_run_dir(spark, 'age_groups')}/user_age_groups"
+    sinks.overwrite(author_ages(spark, folder, as_of, k), path)
+    return spark.read.parquet(path).orderBy("age_group")
+
+
+def author_ages(spark: SparkSession, folder: str, as_of=defaults.AS_OF, k: int = 5) -> DataFrame:
     """Distinct authors of the ``k`` busiest groups per age band."""
     c = chats(spark, folder)
     authors = marts.top_group_authors(c, rank_top_groups(c, k))

@@ -25,6 +25,7 @@ from tessera.operators import batches, changes, documents, marts, rest, star
 from tessera.operators.staging import stage_as_text, stamp_audit
 from tessera.operators.watermarks import WatermarkStore
 from tessera.sources import sinks
+from tessera.sources.tables import read_if_written
 
 COLLECTIONS = {"orders": "order_docs", "clients": "customer_docs", "restaurants": "restaurant_docs"}
 CHILDREN = [("orders", "ordered_dish"), ("orders", "statuses"), ("restaurants", "menu")]
@@ -86,11 +87,26 @@ class Warehouse:
         self._versions[path] = version
 
     def exists(self, layer: str, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(layer, table)).schema
-            return True
-        except Exception:
-            return False
+        return read_if_written(self.spark, self.path(layer, table)) is not None
+
+    def staged_batch(self, table: str, like: DataFrame, load_ts) -> DataFrame:
+        """Rows of ``table`` that the load at ``load_ts`` staged; none, with the columns of ``like``, if it wrote nothing."""
+        rows = read_if_written(self.spark, self.path("staging", table), like.schema)
+        rows = self.spark.createDataFrame([], like.schema) if rows is None else rows
+        return rows.select(*like.columns).where(F.col("inserted_at") == F.lit(load_ts).cast("timestamp_ntz"))
+
+    def start_load(self, kind: str, load_ts) -> None:
+        """Refuse a load time under which a load of this kind was finished: appending would replace its rows.
+
+        A load that stopped midway was not finished, so it can be repeated under its own time.
+        """
+        done = read_if_written(self.spark, self.path("meta", "loads"), "kind string, load_ts timestamp_ntz")
+        if done is not None and done.where((F.col("kind") == kind) & (F.col("load_ts") == F.lit(load_ts).cast("timestamp_ntz"))).count():
+            raise ValueError(f"{kind} were already loaded under the load time {load_ts}")
+
+    def finish_load(self, kind: str, load_ts) -> None:
+        self.spark.createDataFrame([(kind, load_ts)], "kind string, load_ts timestamp_ntz").coalesce(1).write.mode("append").parquet(
+            self.path("meta", "loads"))
 
     def processed_batches(self, table: str) -> list:
         """Load times of ``table``'s batches recorded as processed (one row per batch, read once)."""
@@ -155,12 +171,17 @@ def staged_log_versions(log: DataFrame, table: str, load_ts) -> DataFrame:
 
 
 def stage_log(wh: Warehouse, log: DataFrame, load_ts, watermark=None) -> DataFrame:
-    """Append the log rows after ``watermark`` to ``pg_<table>_log``; returns the rows loaded."""
+    """Append the log rows after ``watermark`` to ``pg_<table>_log``; returns the rows loaded.
+
+    Rows of a table whose columns are not declared go to ``pg_unknown_log`` as they are.
+    """
     loaded = log if watermark is None else log.where(F.col("time") > F.lit(watermark).cast("timestamp_ntz"))
     sinks.run_concurrently(
         (lambda t=table: sinks.append_batch(staged_log_versions(loaded, t, load_ts), wh.path("staging", f"pg_{t}_log")))
         for table in changes.IMAGE_SCHEMAS
     )
+    unknown = loaded.where(~F.col("table_name").isin(list(changes.IMAGE_SCHEMAS)))
+    sinks.append_batch(stamp_audit(unknown, load_ts), wh.path("staging", "pg_unknown_log"))
     return loaded
 
 
@@ -185,8 +206,17 @@ def stage_documents(wh: Warehouse, collections: dict[str, DataFrame], load_ts, r
     )
 
 
-def stage_rest(wh: Warehouse, delivery: DataFrame, courier: DataFrame, load_ts) -> None:
-    """Replace both REST staging tables, switching them only after both were read and written."""
+def _fingerprint(df: DataFrame) -> tuple:
+    """Number of rows and sum of their hashes, apart from the audit columns: equal for equal contents in any order."""
+    columns = sorted(c for c in df.columns if c not in ("inserted_at", "flag"))
+    return tuple(df.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first())
+
+
+def stage_rest(wh: Warehouse, delivery: DataFrame, courier: DataFrame, load_ts, keep_equal: bool = False) -> None:
+    """Replace both REST staging tables, switching them only after both were read and written.
+
+    With ``keep_equal`` a table whose records are those already staged stays as it is.
+    """
     staged = {
         "api_delivery": stamp_audit(rest.stage_delivery(delivery), load_ts),
         "api_deliveryman": stamp_audit(rest.stage_courier(courier), load_ts),
@@ -195,8 +225,9 @@ def stage_rest(wh: Warehouse, delivery: DataFrame, courier: DataFrame, load_ts)
     written = sinks.run_concurrently(
         (lambda t=t: wh.write_version(staged[t], "staging", t, switch=False)) for t in names
     )
-    for t, v in zip(names, written):
-        wh.switch_version("staging", t, v)
+    for t, v in zip(names, written, strict=True):
+        if not keep_equal or _fingerprint(wh.spark.read.parquet(v)) != _fingerprint(wh.read_version("staging", t)):
+            wh.switch_version("staging", t, v)
 
 
 # ------------------------------------------------------------------ star
@@ -223,16 +254,14 @@ def build_star(wh: Warehouse) -> None:
 
     def write_times():
         times = star.dim_time(delivery)
-        times.withColumn(sinks.BATCH_PARTITION, F.lit(key)).write.mode("overwrite").partitionBy(
-            sinks.BATCH_PARTITION
-        ).parquet(wh.path("dds", "dim_time"))
+        sinks.overwrite(times.withColumn(sinks.BATCH_PARTITION, F.lit(key)), wh.path("dds", "dim_time"), [sinks.BATCH_PARTITION])
 
     sinks.run_concurrently(
         [(lambda t=t, df=df: wh.write_version(df, "dds", t)) for t, df in dims.items()]
         + [write_times]
     )
     facts = star.fact_rows(delivery, orders, wh.read("dds", "dim_time"))
-    facts.withColumn(sinks.BATCH_PARTITION, F.lit(key)).write.mode("overwrite").partitionBy(sinks.BATCH_PARTITION).parquet(wh.path("dds", "fact_table"))
+    sinks.overwrite(facts.withColumn(sinks.BATCH_PARTITION, F.lit(key)), wh.path("dds", "fact_table"), [sinks.BATCH_PARTITION])
     wh.mark_processed({t: wh.staged(t) for t in STAR_INPUTS})
 
 
@@ -243,7 +272,8 @@ def build_mart(wh: Warehouse, year: int, month: int) -> DataFrame:
     the fact, so deliveries whose order time is unreadable (absent from the
     fact) still count in the month of their delivery time.
     """
-    staged = wh.read_version("staging", "api_delivery").dropDuplicates(["delivery_id"])
+    # Copies of a delivery are equal, so the month can be chosen, at the scan, before they are collapsed.
+    staged = marts.in_month(wh.read_version("staging", "api_delivery"), year, month).dropDuplicates(["delivery_id"])
     deliveries = staged.select(
         "delivery_id",
         "order_id",

@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.quality import key_conflicts
+from tessera.sources.tables import read_if_written
 
 POINTER = "_current"
 
 
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
+    """Replace the whole table, whatever the session says about overwriting partitions."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -52,14 +54,7 @@ def append_batch(df: DataFrame, path: str, batch_column: str = "inserted_at") ->
 
 def overwrite_batches(df: DataFrame, path: str, batch_column: str = "inserted_at") -> None:
     """Replace the whole table with ``df``, one partition per batch."""
-    with_batch_partition(df, batch_column).write.mode("overwrite").partitionBy(BATCH_PARTITION).parquet(path)
-
-
-def read_partitioned(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    overwrite(with_batch_partition(df, batch_column), path, [BATCH_PARTITION])
 
 
 def write_version(spark: SparkSession, df: DataFrame, path: str, switch: bool = True) -> str:
@@ -75,17 +70,22 @@ def write_version(spark: SparkSession, df: DataFrame, path: str, switch: bool =
     return version
 
 
+def _pointers(spark: SparkSession, path: str) -> DataFrame | None:
+    return read_if_written(spark, f"{path.rstrip('/')}/{POINTER}", "number long, location string")
+
+
 def switch_version(spark: SparkSession, path: str, version: str) -> None:
-    spark.createDataFrame([(version,)], "location string").coalesce(1).write.mode("overwrite").json(
-        f"{path.rstrip('/')}/{POINTER}"
-    )
+    """Point the table at ``version``: a pointer of the next number is added, so no moment is without one."""
+    written = _pointers(spark, path)
+    last = None if written is None else written.agg(F.max("number")).first()[0]
+    spark.createDataFrame([((last or 0) + 1, version)], "number long, location string").coalesce(1).write.mode("append").parquet(
+        f"{path.rstrip('/')}/{POINTER}")
 
 
 def current_location(spark: SparkSession, path: str) -> str | None:
-    try:
-        row = spark.read.schema("location string").json(f"{path.rstrip('/')}/{POINTER}").first()
-    except Exception:
-        return None
+    """Folder of the current version; None only if the table was never written."""
+    written = _pointers(spark, path)
+    row = None if written is None else written.orderBy(F.desc("number")).first()
     return None if row is None else row["location"]
 
 
@@ -101,11 +101,12 @@ class KeyConflictError(ValueError):
 
 
 def append_keyed(spark: SparkSession, staged: DataFrame, batch: DataFrame, key: str, path: str,
-                 on_conflict: str = "error") -> DataFrame:
+                 on_conflict: str = "error", order: str | None = None) -> DataFrame:
     """Append ``batch`` to the keyed table ``staged`` stored versioned at ``path``.
 
     With ``on_conflict='error'`` a batch that repeats a key writes nothing and
-    raises; with ``'upsert'`` batch rows replace staged rows of the same key.
+    raises; with ``'upsert'`` batch rows replace staged rows of the same key, and
+    of batch rows that repeat a key the one with the largest ``order`` counts.
     Returns the table as written.
     """
     if on_conflict not in ("error", "upsert"):
@@ -115,7 +116,11 @@ def append_keyed(spark: SparkSession, staged: DataFrame, batch: DataFrame, key:
             raise KeyConflictError(f"batch repeats keys of {path}")
         merged = staged.unionByName(batch)
     else:
-        latest = batch.dropDuplicates([key])
+        batch = batch.distinct()
+        if order is None and batch.groupBy(key).count().where("count > 1").limit(1).count() > 0:
+            raise KeyConflictError(f"the batch repeats keys; name the column that orders them to upsert {path}")
+        latest = batch if order is None else batch.groupBy(key).agg(
+            F.max_by(F.struct(*batch.columns), order).alias("_row")).select("_row.*")
         merged = staged.join(latest.select(key), key, "left_anti").unionByName(latest)
     write_version(spark, merged, path)
     return read_version(spark, path)

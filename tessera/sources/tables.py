@@ -8,8 +8,7 @@ reader returns a DataFrame whose columns are bound by name.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -19,8 +18,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {n: read_table(spark, folder, n) for n in names}
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there; any other failure is raised.
+
+    A partitioned write of no rows leaves a folder without files, which counts as nothing unless a schema is given.
+    """
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.sources.tables import read_if_written
 from tessera.operators import changes, documents, marts, vault
 from tessera.functions.text import read_timestamp
 
@@ -62,10 +63,10 @@ def stage_change_log(spark: SparkSession, source: str, schema: T.StructType, che
 def staged_log_rows(spark: SparkSession, target: str) -> DataFrame:
     out = None
     for table in changes.IMAGE_SCHEMAS:
-        try:
-            rows = spark.read.parquet(f"{target}/{table}").select("log_id", "table_name", "time")
-        except Exception:
+        rows = read_if_written(spark, f"{target}/{table}")
+        if rows is None:
             continue
+        rows = rows.select("log_id", "table_name", "time")
         out = rows if out is None else out.unionByName(rows)
     return out
 
@@ -151,9 +152,8 @@ def count_group_messages(spark: SparkSession, source: str, schema: T.StructType,
 
 def group_message_counts(spark: SparkSession, target: str) -> DataFrame:
     messages = spark.read.parquet(f"{target}/messages")
-    try:
-        senders = spark.read.parquet(f"{target}/senders")
-    except Exception:
+    senders = read_if_written(spark, f"{target}/senders")
+    if senders is None:
         senders = spark.createDataFrame([], "msg_group_id long, sender_count long")
     return messages.join(senders, "msg_group_id", "left").select(
         "msg_group_id", "message_count", F.coalesce("sender_count", F.lit(0)).cast("long").alias("sender_count")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tessera.functions.hashing import hash_key
 from tessera.functions.money import age_band, courier_income
 from tessera.functions.text import read_date, read_timestamp, timestamp_text
-from tessera.operators import batches, changes, documents, marts, quality, watermarks
+from tessera.operators import batches, changes, documents, marts, quality, star, watermarks
 from tessera.operators.keys import dense_ids
 from tessera.operators.messenger import conform_chats, conform_people
+from tessera.plans import messenger_jobs
 from tessera.sources import sinks
 
 
@@ -177,8 +178,7 @@ def test_latest_batch_and_flags(spark, tmp_path):
     assert [r["k"] for r in batches.latest_batch(staged).collect()] == ["b"]
     ledger = batches.BatchLedger(spark, str(tmp_path / "ledger"))
     ledger.mark("t", staged.where("k = 'a'"))
-    flagged = {r["k"]: r["flag"] for r in batches.with_flags(staged, ledger.read(), "t").collect()}
-    assert flagged == {"a": True, "b": False, "c": True}
+    assert [tuple(r) for r in ledger.read().collect()] == [("t", dt.datetime(2024, 1, 1))]
 
 
 def test_key_conflicts_and_keyed_append(spark, tmp_path):
@@ -192,6 +192,22 @@ def test_key_conflicts_and_keyed_append(spark, tmp_path):
     assert sinks.current_location(spark, path) is None
     merged = {r[0]: r[1] for r in sinks.append_keyed(spark, staged, batch, "order_id", path, on_conflict="upsert").collect()}
     assert merged == {"o1": 1, "o2": 2, "o3": 2}
+    twice = spark.createDataFrame([("o3", 5), ("o3", 4)], "order_id string, v int")
+    with pytest.raises(sinks.KeyConflictError):
+        sinks.append_keyed(spark, staged, twice, "order_id", path, on_conflict="upsert")
+    merged = sinks.append_keyed(spark, staged, twice, "order_id", path, on_conflict="upsert", order="v")
+    assert {r[0]: r[1] for r in merged.collect()} == {"o1": 1, "o2": 1, "o3": 5}
+
+
+def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
+    assert sinks.current_location(spark, str(tmp_path / "none")) is None
+    sinks.write_version(spark, spark.range(3), str(tmp_path / "t"))
+    pointer = next((tmp_path / "t" / sinks.POINTER).glob("part-*"))
+    for checksum in pointer.parent.glob(".*.crc"):
+        checksum.unlink()
+    pointer.write_bytes(b"broken")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        sinks.current_location(spark, str(tmp_path / "t"))
 
 
 def test_conform_quarantines_unreadable_values(spark):
@@ -277,3 +293,19 @@ def test_decoding_captured_images_gives_the_rows_back(spark, small):
     decoded = changes.decode(log, "payment").drop("log_id", "time")
     assert sorted(map(tuple, decoded.collect())) == sorted(map(tuple, captured.collect()))
     assert captured.count() == payment.count() - old.count()
+
+
+def test_times_out_of_range_stay_out_of_the_star(spark):
+    staged = spark.createDataFrame([(dt.datetime(1999, 1, 1),), (dt.datetime(2024, 1, 1),), (None,)], "order_date_created timestamp_ntz")
+    assert [(r["id"], r["year"]) for r in star.dim_time(staged).collect()] == [(1, 2024)]
+    assert quality.range_violations(star.dim_time(staged, least_year=None)).count() == 1
+
+
+def test_typed_staging_writes_its_quarantine(spark, tmp_path):
+    # Made-up people rows, one with a birth date that cannot be read.
+    rows = [(1, "Ann", "2023-01-01", "C", "1990-13-45", "+1", "x@y"), (2, "Bob", "2023-01-01", "C", "1990-01-05", "+2", "z@y")]
+    spark.createDataFrame(rows, "id long, name string, registration_date string, country string, date_of_birthday string, phone string, e_mail string"
+                          ).write.parquet(str(tmp_path / "people.parquet"))
+    typed = messenger_jobs.conform_people(spark, str(tmp_path), target=str(tmp_path / "out"))
+    assert typed.count() == 2
+    assert "1990-13-45" in str(spark.read.parquet(str(tmp_path / "out/quarantine/people")).collect())

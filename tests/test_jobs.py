@@ -4,6 +4,7 @@ import datetime as dt
 
 from conftest import rows_of
 from tessera.plans import defaults, delivery_jobs as d, loads, messenger_jobs as m
+from tessera.sources import sinks
 
 
 def test_approx_distinct_authors_within_five_percent(spark, small, duck):
@@ -31,7 +32,8 @@ def test_store_watermarks(spark, small, duck):
 
 
 def test_document_delta_staging_appends_changed_documents(spark, small, duck):
-    got = loads.document_delta_staging(spark, small)
+    target = sinks.new_run_dir(spark, "documents")
+    got = loads.document_delta_staging(spark, small, target, defaults.LOAD_TS, watermark=defaults.DOCUMENT_WATERMARK)
     expected = duck.sql(f"""SELECT *, TIMESTAMP '2025-01-01' AS inserted_at, false AS flag FROM ({d.FLATTEN_ORDERS_SQL})
                             WHERE date_trunc('second', update_time) > TIMESTAMP '2024-07-01 00:00:00'""")
     assert got.columns == expected.columns
@@ -39,7 +41,8 @@ def test_document_delta_staging_appends_changed_documents(spark, small, duck):
 
 
 def test_change_log_delta_staging_keeps_every_version_as_text(spark, small, duck):
-    got = loads.change_log_delta_staging(spark, small)
+    target = sinks.new_run_dir(spark, "log")
+    got = loads.change_log_delta_staging(spark, small, target, defaults.LOAD_TS, watermark=defaults.LOG_WATERMARK)
     expected = duck.sql("""
         SELECT json_extract_string("values", '$.payment_id') AS payment_id, json_extract_string("values", '$.client_id') AS client_id,
           json_extract_string("values", '$.dish_id') AS dish_id, json_extract_string("values", '$.dish_amount') AS dish_amount,
@@ -73,7 +76,7 @@ def test_document_delta_without_watermark_fails(spark, small):
     import pytest
 
     with pytest.raises(ValueError):
-        loads.document_delta_staging(spark, small, watermark=None)
+        loads.document_delta_staging(spark, small, sinks.new_run_dir(spark, "no_mark"))
 
 
 def test_default_month_is_the_one_before_as_of(spark, small):

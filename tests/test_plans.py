@@ -16,8 +16,8 @@ def plan_of(df, capsys):
 
 @pytest.mark.parametrize(
     "job",
-    [d.courier_income_mart, d.courier_income_all_months, d.courier_totals, d.flatten_orders, d.explode_order_statuses,
-     d.orphan_order_references, d.unmatched_deliveries, m.age_group_mart, m.message_counts_per_group,
+    [d.delivery_star_join, d.courier_income_all_months, d.courier_totals, d.flatten_orders, d.explode_order_statuses,
+     d.orphan_order_references, d.unmatched_deliveries, m.author_ages, m.message_counts_per_group,
      m.link_person_message, m.check_fits_type, c.decode_payment_changes, c.current_client_state, q.check_unique_keys],
     ids=lambda j: j.__name__,
 )
@@ -28,10 +28,11 @@ def test_no_python_rows_or_cartesian_joins(spark, small, capsys, job):
 
 
 def test_month_filter_reaches_the_delivery_scan(spark, small, capsys):
-    plan = plan_of(d.courier_income_mart(spark, small, year=2024, month=12), capsys)
-    assert "GreaterThanOrEqual(delivery_time,2024-12-01)" in plan
-    assert "LessThan(delivery_time,2025-01-01)" in plan
-    assert "SinglePartition" not in plan
+    for rows in (d.courier_income(spark, small, year=2024, month=12), d.deliveries_in_month(spark, small, year=2024, month=12)):
+        plan = plan_of(rows, capsys)
+        assert "GreaterThanOrEqual(delivery_time,2024-12-01)" in plan
+        assert "LessThan(delivery_time,2025-01-01)" in plan
+        assert "SinglePartition" not in plan
 
 
 def test_watermark_filter_reaches_the_log_scan(spark, small, capsys):
