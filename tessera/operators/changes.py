@@ -106,17 +106,40 @@ def current_state(log: DataFrame, table: str) -> DataFrame:
     return agg.select(key, *[F.col("_v").getField(c).alias(c) for c in cols], F.col("_v.time").alias("last_change"), "versions")
 
 
-def upsert(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def upsert(snapshot: DataFrame, changes: DataFrame, key: str, deleted: DataFrame | None = None) -> DataFrame:
     """Merge decoded ``changes`` (with ``time`` and ``log_id``) into ``snapshot``.
 
-    Per key, the change with the latest time (then larger log id) wins over the
-    snapshot row; keys without changes keep their row; nothing is deleted.
-    Changes with a NULL key are ignored.
+    Per key, the change with the latest time (then larger log id) replaces the
+    snapshot row; keys without changes keep their row. Changes with a NULL key
+    are ignored. Keys in ``deleted`` (``row_key``, ``last_change``) go, unless
+    changed after ``last_change``. Only the changes are ranked, not the snapshot.
     """
     cols = snapshot.columns
-    base = snapshot.select(*cols, F.lit(0).alias("_rank"), F.lit(None).cast(T.TimestampNTZType()).alias("time"), F.lit(None).cast(T.LongType()).alias("log_id"))
-    delta = changes.where(F.col(key).isNotNull()).select(*cols, F.lit(1).alias("_rank"), "time", "log_id")
-    return latest_versions(base.unionByName(delta), key, ["_rank", "time", "log_id"], [c for c in cols if c != key]).select(*cols)
+    delta = changes.where(F.col(key).isNotNull())
+    if deleted is not None:
+        gone = deleted.select(F.col("row_key").alias(key), "last_change")
+        snapshot = snapshot.join(gone, key, "left_anti")
+        delta = delta.join(gone, (delta[key] == gone[key]) & (delta["time"] <= gone["last_change"]), "left_anti")
+    latest = latest_versions(delta, key, ["time", "log_id"], [c for c in cols if c != key]).select(*cols)
+    return snapshot.select(*cols).join(latest.select(key), key, "left_anti").select(*cols).unionByName(latest)
+
+
+def compare_with_log(source: DataFrame, log: DataFrame, table: str) -> DataFrame:
+    """Keys on which ``source`` and the state replayed from its log disagree, and how.
+
+    ``finding`` is ``deleted`` (only logged), ``unlogged`` (only in the source)
+    or ``different``; NULL equals NULL.
+    """
+    key = KEYS[table]
+    columns = [f.name for f in IMAGE_SCHEMAS[table].fields if f.name != key]
+    stored = source.select(F.col(key).alias("row_key"), F.struct(*columns).alias("stored"))
+    logged = current_state(log, table).select(F.col(key).alias("row_key"), F.struct(*columns).alias("logged"), "last_change")
+    same = F.lit(True)
+    for c in columns:
+        same &= F.col("stored")[c].eqNullSafe(F.col("logged")[c])
+    finding = F.when(F.col("stored").isNull(), "deleted").when(F.col("logged").isNull(), "unlogged").when(~same, "different")
+    return stored.join(logged, "row_key", "full").select(
+        F.lit(table).alias("table_name"), "row_key", finding.alias("finding"), "last_change").where("finding IS NOT NULL")
 
 
 def capture(new: DataFrame, old: DataFrame, key: str) -> DataFrame:

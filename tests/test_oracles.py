@@ -8,6 +8,7 @@ from tessera.plans import delivery_jobs as d
 from tessera.plans import loads as ld
 from tessera.plans import messenger_jobs as m
 from tessera.plans import quality_jobs as q
+from tessera.plans import report_jobs as r
 
 CASES = [
     (d.courier_income_mart, d.COURIER_INCOME_MART_SQL),
@@ -66,6 +67,11 @@ CASES = [
     (c.upsert_payment_changes, c.UPSERT_PAYMENT_CHANGES_SQL),
     (q.check_unique_keys, q.CHECK_UNIQUE_KEYS_SQL),
     (q.check_not_null, q.CHECK_NOT_NULL_SQL),
+    (r.menu_item_sales, r.MENU_ITEM_SALES_SQL),
+    (r.order_stage_times, r.ORDER_STAGE_TIMES_SQL),
+    (r.payments_by_client_category, r.PAYMENTS_BY_CLIENT_CATEGORY_SQL),
+    (r.courier_income_by_restaurant, r.COURIER_INCOME_BY_RESTAURANT_SQL),
+    (r.reconcile_source_with_log, r.RECONCILE_SOURCE_WITH_LOG_SQL),
     (ld.relational_snapshot_staging, ld.RELATIONAL_SNAPSHOT_STAGING_SQL),
 ]
 
