@@ -4,6 +4,7 @@ import pytest
 
 from conftest import assert_same
 from tessera.plans import change_jobs as c
+from tessera.plans import constraint_jobs as k
 from tessera.plans import delivery_jobs as d
 from tessera.plans import loads as ld
 from tessera.plans import messenger_jobs as m
@@ -67,6 +68,7 @@ CASES = [
     (c.upsert_payment_changes, c.UPSERT_PAYMENT_CHANGES_SQL),
     (q.check_unique_keys, q.CHECK_UNIQUE_KEYS_SQL),
     (q.check_not_null, q.CHECK_NOT_NULL_SQL),
+    (k.enforce_declared_constraints, k.ENFORCE_DECLARED_CONSTRAINTS_SQL),
     (r.menu_item_sales, r.MENU_ITEM_SALES_SQL),
     (r.order_stage_times, r.ORDER_STAGE_TIMES_SQL),
     (r.payments_by_client_category, r.PAYMENTS_BY_CLIENT_CATEGORY_SQL),
