@@ -57,12 +57,15 @@ def read_documents(spark: SparkSession, path: str, schema: T.StructType, multili
     return spark.read.schema(schema).option("multiLine", multiline).json(path)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV export with a header row, every column as text; typing happens in staging."""
-    return (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(path)
-    )
+def read_csv_text(spark: SparkSession, path: str, unreadable: str | None = None) -> DataFrame:
+    """A CSV export with a header row, every column as text; typing happens in staging.
+
+    An empty field is NULL, a quoted empty field is empty text. With ``unreadable``
+    a column of that name holds the text of records that do not fit the header.
+    """
+    # Stands for an empty field while parsing; it must be a text that no field holds.
+    reader = spark.read.options(header=True, multiLine=True, escape='"', inferSchema=False, nullValue="\0")
+    if unreadable:
+        columns = [*reader.csv(path).columns, unreadable]
+        reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns])).option("columnNameOfCorruptRecord", unreadable)
+    return reader.csv(path)
