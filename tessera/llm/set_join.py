@@ -105,11 +105,20 @@ def corpus_statistics(documents: DataFrame, width: int) -> tuple[np.ndarray, np.
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets = np.zeros(1 << SKETCH_BITS, np.int64)
         sizes = np.zeros(SKETCH_BLOCK, np.int64)
+        waiting: list[np.ndarray] = []
+
+        def add_waiting() -> None:
+            buckets[:] += np.bincount(np.concatenate([np.zeros(0, np.int64), *waiting]), minlength=len(buckets))
+            waiting.clear()
+
         for batch in batches:
             for _, _, texts in text_chunks(batch.column(0)):
                 hashes, text = shingles_of(words_of(texts), width, short=True)
-                buckets += np.bincount((hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(buckets))
+                waiting.append((hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64))
+                if sum(map(len, waiting)) > len(buckets):
+                    add_waiting()
                 sizes[: LARGEST_LIGHT * 2] += np.bincount(np.bincount(text, minlength=len(texts)), minlength=LARGEST_LIGHT * 2)[: LARGEST_LIGHT * 2]
+        add_waiting()
         blocks = [*buckets.reshape(-1, SKETCH_BLOCK), sizes]
         part = TaskContext.get().partitionId() // TASKS_SUMMED
         yield pa.RecordBatch.from_arrays(
@@ -247,25 +256,28 @@ def _remaining_pairs(members: DataFrame, lists: DataFrame, labels: DataFrame, pe
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn(
         "i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
 
-    def compare(f: pd.DataFrame) -> np.ndarray:
+    def compare(f: pd.DataFrame, ends: np.ndarray) -> np.ndarray:
+        """Each row with the rows after it in its group, for all groups at once: first the next rows, then those after them."""
         own, ids, n, part, first = (f[c].to_numpy() for c in ("own", "doc_id", "n_shingles", "component", "indexed"))
-        bits, across, found = _words(f["bits"]), f["i"].iloc[0] != f["j"].iloc[0], [np.zeros((0, 2), np.int64)]
-        for k in range(0, len(f), 64):
-            some = np.arange(k, min(k + 64, len(f)))[:, None]
-            others = np.arange(k, len(f))[None]
-            fits = (part[some] != part[others]) & (100 * np.minimum(n[some], n[others]) >= percent * np.maximum(n[some], n[others]))
-            fits &= (others > some) & (first[some] & (n[some] <= n[others]) | first[others] & (n[others] <= n[some]))
-            if across:
-                fits &= own[some] != own[others]
-            a, b = np.nonzero(fits)
-            a, b = a + k, b + k
-            near = _can_link(bits[a], bits[b], n[a], n[b], percent)
-            found.append(np.sort(np.stack([ids[a[near]], ids[b[near]]], 1), 1))
-        return np.concatenate(found)
+        bits, across = _words(f["bits"]), (f["i"] != f["j"]).to_numpy()
+        a, step, found = np.flatnonzero(np.arange(len(f)) + 1 < ends), 1, [np.zeros((0, 2), np.int64)]
+        while len(a):
+            b = a + step
+            n_a, n_b = n[a], n[b]
+            fits = (part[a] != part[b]) & (100 * np.minimum(n_a, n_b) >= percent * np.maximum(n_a, n_b))
+            fits &= first[a] & (n_a <= n_b) | first[b] & (n_b <= n_a)
+            fits &= ~across[a] | (own[a] != own[b])
+            if fits.any():
+                u, v = a[fits], b[fits]
+                near = _can_link(bits[u], bits[v], n[u], n[v], percent)
+                found.append(np.sort(np.stack([ids[u[near]], ids[v[near]]], 1), 1))
+            step += 1
+            a = a[a + step < ends[a]]
+        return np.unique(np.concatenate(found), axis=0)
 
     def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for groups in whole_groups(frames, ["token", "i", "j"]):
-            yield pd.DataFrame(np.concatenate([compare(f) for f in groups]), columns=["u", "v"])
+        for f, ends in whole_groups(frames, key):
+            yield pd.DataFrame(compare(f, ends), columns=["u", "v"])
 
     key = ["token", "i", "j"]
     return rows.repartition(*key).sortWithinPartitions(*key).mapInPandas(pairs, "u bigint, v bigint").distinct()
