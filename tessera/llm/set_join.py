@@ -197,8 +197,29 @@ def _light_edges(classes: DataFrame) -> DataFrame:
     return keys.join(centre, "key").select(F.col("doc_id").alias("u"), "v").where("u <> v").distinct()
 
 
-def _verified(work: Workspace, documents: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+def _fitting_prefixes(work: Workspace, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose first tokens leave room for the similarity.
+
+    A token of one set that sorts before the last of the other's first tokens
+    and is not among them is missing from the other set altogether, and similar
+    sets have few such tokens.
+    """
+    ids = work.save(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct())
+    firsts = keep_ids(classes.select("doc_id", "n_shingles", "prefix"), ids, "doc_id")
+    side = lambda c: firsts.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("prefix").alias(f"prefix_{c}"))
+    overlap = F.ceil(percent * (F.col("n_u") + F.col("n_v")) / (100 + percent))
+
+    def fits(a: str, b: str):
+        last = F.try_element_at(f"prefix_{b}", F.lit(-1))
+        missing = F.filter(F.array_except(f"prefix_{a}", f"prefix_{b}"), lambda token: token < last)
+        return F.size(missing) <= F.col(f"n_{a}") - overlap
+
+    return pairs.join(side("u"), "u").join(side("v"), "v").where(fits("u", "v") & fits("v", "u")).select("u", "v")
+
+
+def _verified(work: Workspace, documents: DataFrame, classes: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (``u``, ``v``) whose sets reach the similarity, counted on the sets themselves."""
+    pairs = work.save(_fitting_prefixes(work, classes, pairs, percent))
     ids = work.save(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct())
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -305,18 +326,20 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     # A similar set that is no smaller shares one of the first of these tokens, so they suffice for the smaller side.
     indexed = F.col("at") <= F.col("n_shingles") - F.ceil(2 * percent * F.col("n_shingles") / (100 + percent))
     entries = classes.select("doc_id", "n_shingles", F.posexplode("prefix").alias("at", "token")).select(
-        "doc_id", "token", indexed.alias("indexed"))
-    shared = entries.groupBy("token").agg(F.count("*").alias("m")).where("m > 1").select("token")
-    lists = work.save(entries.join(shared, "token"))
+        "doc_id", "token", indexed.alias("indexed")).repartition("token")
+    # Both sides of this join read all columns of the entries, so that Spark deals them out only once.
+    shared = entries.groupBy("token").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.max("indexed").alias("any")).where("low < high and any").select("token")
+    lists = work.save(entries.join(shared.hint("merge"), "token"))
     counts = lists.groupBy("doc_id").agg(F.count("*").alias("listed"))
     members = work.save(classes.join(counts, "doc_id").select(
         "doc_id", "n_shingles", "bits", (F.col("listed") / F.size("prefix")).alias("shared")))
 
     first = work.save(_pivot_pairs(members, lists, percent))
-    edges = work.save(_verified(work, documents, first, width, percent).unionByName(_light_edges(classes)))
+    edges = work.save(_verified(work, documents, classes, first, width, percent).unionByName(_light_edges(classes)))
     labels = work.save(connected_components(work, edges))
     rest = work.save(_remaining_pairs(members, lists, labels, percent))
-    more = work.save(_verified(work, documents, rest, width, percent))
+    more = work.save(_verified(work, documents, classes, rest, width, percent))
     labels = connected_components(work, edges.unionByName(more))
 
     of_set = classes.select("set_id", "doc_id").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
