@@ -8,11 +8,11 @@ which sets turn heavy is the one of least estimated cost over the histogram of
 set sizes.
 
 Equal sets are one class from the start, so copies never multiply. In an
-inverted list each set is first compared with one pivot only, the member that
-shares most with others; what the pivot connects is one component. Only members
-of different components are then compared with each other, by the number of
-bits in which their bitmaps differ (a lower bound of the sets' difference), in
-blocks of bounded size. Every pair that can still link is checked on the sets
+inverted list each set is first compared with a pivot only, the member that
+shares most with others, and in a long list with a few more; what the pivots
+connect is one component. Only members of different components are then
+compared with each other, by the number of bits in which their bitmaps differ
+(a lower bound of the sets' difference), in blocks of bounded size. Every pair that can still link is checked on the sets
 themselves, so no link between components is missed.
 """
 
@@ -40,6 +40,9 @@ LARGEST_LIGHT = 24
 # Estimated cost of one entry of an inverted list, with the comparisons it causes, in enumerated subsets.
 LIST_ENTRY_COST = 6
 BLOCK_ROWS = 4096
+# Inverted lists of more sets than this are compared with so many further pivots.
+LONG_LIST = 32
+MORE_PIVOTS = 12
 # Tasks whose counts are added in one group before the groups are added.
 TASKS_SUMMED = 256
 
@@ -249,10 +252,17 @@ def _words(column) -> np.ndarray:
 
 
 def _pivot_pairs(members: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
-    """Each listed set with the pivot of each of its lists, where the two can link."""
+    """Each listed set with the pivots of each of its lists, where the two can link.
+
+    A long list has further pivots, chosen by hash and so mostly alike in lists
+    of the same sets: near copies that do not resemble one pivot resemble another.
+    """
+    further = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))) for k in range(MORE_PIVOTS)]
     pivots = lists.join(members.select("doc_id", "shared"), "doc_id").groupBy("token").agg(
-        F.max(F.struct("shared", (-F.col("doc_id")).alias("last"))).alias("p")).select("token", (-F.col("p.last")).alias("v"))
-    pairs = lists.join(pivots, "token").select(F.col("doc_id").alias("u"), "v").where("u <> v").distinct()
+        F.max(F.struct("shared", (-F.col("doc_id")).alias("last"))).alias("p"), F.count("*").alias("m"), F.array(*further).alias("more"))
+    first = F.array(-F.col("p.last"))
+    pivots = pivots.select("token", F.explode(F.when(F.col("m") > LONG_LIST, F.array_union(first, "more")).otherwise(first)).alias("v"))
+    pairs = lists.join(pivots, "token").select(F.greatest("doc_id", "v").alias("u"), F.least("doc_id", "v").alias("v")).where("u <> v").distinct()
     side = lambda c: members.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}"))
 
     def keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
