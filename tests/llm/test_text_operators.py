@@ -124,6 +124,17 @@ def test_shared_passages_are_found_and_others_left_alone(spark):
         assert len(set(a) & set(passage)) >= 49
 
 
+def test_each_of_several_passages_in_the_same_documents_is_found(spark):
+    rng = random.Random(12)
+    own = lambda n: words(rng, n, 10**6)
+    one, two = own(60), own(80)
+    longer = [*two[:40], "put", "in", *two[40:]]
+    texts = [own(30) + one + own(90) + two + own(20), own(30) + one + own(90) + longer + own(40), own(300)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = {(r["doc_id"], r["start"], r["n_words"]) for r in passages.repeated_passages(docs).collect()}
+    assert rows == {(0, 30, 60), (0, 180, 80), (1, 30, 60), (1, 180, 82)}
+
+
 def test_languages_are_told_apart_and_texts_without_letters_rejected(spark, documents):
     rng = random.Random(4)
     make = lambda parts: " ".join("".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(rng.randint(3, 60)))
