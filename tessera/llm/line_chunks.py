@@ -1,9 +1,9 @@
 """Removal of runs of lines that repeat anywhere in a corpus.
 
-Each text is cut into chunks of lines. A chunk ends where a rolling hash over
-the hashes of the last lines takes certain values, so equal runs of lines are
-cut alike wherever they stand in a text. Of the chunks of several lines that
-occur more than once, the first occurrence stays and the others go.
+Every two neighbouring lines of a text are a chunk, so chunks overlap and a
+repeated run of lines consists of repeated chunks, wherever it stands and
+however long it is. Of the chunks that occur more than once, the lines of all
+occurrences but the first go.
 """
 
 from __future__ import annotations
@@ -14,40 +14,27 @@ from pyspark.sql import functions as F
 from tessera.llm.expressions import let
 from tessera.llm.store import BROADCAST_IDS, Workspace, keep_ids
 
-# Lines under the rolling hash, and the mean number of lines in a chunk.
-ROLLING_LINES = 2
-MEAN_LINES = 3
-
 
 def line_chunks(text: Column) -> Column:
-    """``array<struct<lines int, chunk string>>``: the text's chunks in order, which join to it with line ends."""
-
-    def ends(hashes: Column) -> Column:
-        n = F.size(hashes)
-        rolling = lambda i: F.xxhash64(*(F.get(hashes, i - k) for k in range(ROLLING_LINES)))
-        return F.filter(F.sequence(F.lit(0), n - 1), lambda i: (i == n - 1) | (
-            (i >= ROLLING_LINES - 1) & (F.pmod(rolling(i), F.lit(MEAN_LINES)) == 0)))
-
-    def chunks(lines: Column, last: Column) -> Column:
-        piece = lambda a, b: F.struct((b - a).alias("lines"), F.array_join(F.slice(lines, a + 1, b - a), "\n").alias("chunk"))
-        return F.transform(last, lambda b, k: piece(F.when(k > 0, F.get(last, k - 1) + 1).otherwise(0), b + 1))
-
-    return let(F.split(text, "\n", -1), lambda lines: let(
-        let(F.transform(lines, lambda line: F.xxhash64(line)), ends), lambda last: chunks(lines, last)))
+    """``array<string>``: each line of the text with the one after it; empty for a single line."""
+    pairs = lambda lines: F.zip_with(F.slice(lines, 1, F.size(lines) - 1), F.slice(lines, 2, F.size(lines)), lambda a, b: F.concat(a, F.lit("\n"), b))
+    return let(F.split(text, "\n", -1), pairs)
 
 
 def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
-    """``documents`` with repeated chunks of two or more lines taken out of ``text``.
-
-    The occurrence in the smallest ``doc_id``, and there the first, stays. Chunks
-    count as equal only if their bytes are: an equal hash finds them, and where
-    the smallest and the largest text of a hash differ, nothing is removed. Null
-    and one-line texts stay as they are; a text of repeated chunks only becomes
-    empty. All columns and rows are kept, ``doc_id`` being unique and not null.
+    """``documents`` with repeated runs of two or more lines taken out of ``text``.
+
+    A line goes if it stood earlier together with the line before or after it;
+    earlier is in a smaller ``doc_id`` or further up in the same text. So every
+    line that goes still stands at an earlier place. Chunks count as equal only
+    if their bytes are: an equal hash finds them, and where the smallest and the
+    largest text of a hash differ, nothing is removed. Null and one-line texts
+    stay as they are; a text of repeated runs only becomes empty. All columns
+    and rows are kept, ``doc_id`` being unique and not null.
     """
     work = Workspace(documents.sparkSession, "line_chunks")
-    chunks = documents.where("text is not null").select("doc_id", F.posexplode(line_chunks(F.col("text"))).alias("at", "c"))
-    chunks = chunks.where("c.lines > 1").select("doc_id", "at", "c.chunk", F.xxhash64("c.chunk", F.length("c.chunk")).alias("hash"))
+    chunks = documents.where("text is not null").select("doc_id", F.posexplode(line_chunks(F.col("text"))).alias("at", "chunk"))
+    chunks = chunks.select("doc_id", "at", "chunk", F.xxhash64("chunk", F.length("chunk")).alias("hash"))
     places = work.save(chunks.select("doc_id", "at", "hash"))
     found = work.save(places.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first")).where("n > 1"))
     equal = keep_ids(chunks, found.select("hash"), "hash").groupBy("hash").agg(
@@ -56,6 +43,8 @@ def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
     removed = work.save(places.join(repeated, "hash").where(F.struct("doc_id", "at") != F.col("first"))
                         .groupBy("doc_id").agg(F.collect_list("at").alias("removed_chunks")))
     removed = F.broadcast(removed) if removed.count() <= BROADCAST_IDS else removed
-    left = F.filter(line_chunks(F.col("text")), lambda c, i: ~F.array_contains("removed_chunks", i))
-    text = F.when(F.col("removed_chunks").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda c: c["chunk"]), "\n"))
+    gone = F.concat("removed_chunks", F.transform("removed_chunks", lambda at: at + 1))
+    left = let(F.split("text", "\n", -1), lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i)))
+    text = F.when(F.col("removed_chunks").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     return documents.join(removed, "doc_id", "left").select(*[text.alias(c) if c == "text" else F.col(c) for c in documents.columns])

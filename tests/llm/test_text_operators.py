@@ -72,22 +72,37 @@ def test_pieces_are_the_tokens_of_the_tokenizer_and_fill_sequences(documents, te
     assert len(filled) <= 1.05 * sum(map(len, ids)) / 64 + 1
 
 
-def test_line_chunks_join_to_the_text_and_repeats_go(spark, documents, texts):
-    chunks = documents.where("text is not null").select("doc_id", line_chunks.line_chunks(documents["text"]).alias("c")).collect()
-    assert all("\n".join(c["chunk"] for c in r["c"]) == texts[r["doc_id"]] for r in chunks)
-    first, expected = set(), {}
-    for r in sorted(chunks):
-        kept = []
-        for c in r["c"]:
-            if c["lines"] == 1 or c["chunk"] not in first:
-                kept.append(c["chunk"])
-            first.add(c["chunk"])
-        expected[r["doc_id"]] = "\n".join(kept)
+def without_repeated_runs(texts):
+    seen, left = set(), {}
+    for i, text in sorted(texts.items()):
+        lines, gone = text.split("\n"), set()
+        for k, pair in enumerate(zip(lines, lines[1:], strict=False)):
+            if pair in seen:
+                gone |= {k, k + 1}
+            seen.add(pair)
+        left[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    return left
+
+
+def test_repeated_runs_of_lines_go(documents, texts):
     left = line_chunks.remove_repeated_chunks(documents)
     assert left.columns == documents.columns
+    expected = without_repeated_runs({i: t for i, t in enumerate(texts) if t is not None})
     assert {r["doc_id"]: r["text"] for r in left.collect()} == expected | {i: None for i, t in enumerate(texts) if t is None}
 
 
+def test_copies_and_short_runs_of_lines_leave_nothing_behind(spark):
+    rng = random.Random(21)
+    own = lambda n: [" ".join(words(rng, 8, 10**6)) for _ in range(n)]
+    text, runs = own(40), [own(n) for n in (2, 3, 4, 5)]
+    around = [(own(3), own(3)) for _ in runs]
+    rows = [text, text, *runs, *(a + run + b for run, (a, b) in zip(runs, around, strict=True))]
+    docs = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(rows)], "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_chunks(docs).collect()}
+    expected = [text, [], *runs, *(a + b for a, b in around)]
+    assert left == {i: "\n".join(x) for i, x in enumerate(expected)}
+
+
 def test_leaks_equal_those_of_all_pairs(spark):
     rng = random.Random(8)
     items = [None, "", "too short", *(" ".join(words(rng, rng.randint(5, 60))) for _ in range(25))]
