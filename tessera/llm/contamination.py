@@ -3,8 +3,8 @@
 An item counts as leaked into a document that contains at least four fifths of
 its distinct shingles of five words. Items are indexed by the smallest hashes
 of their shingles: a document that holds enough of an item must hold one of
-them. Items are partitioned by size, so that each partition has its own number
-of hashes and its own bound above which hashes of a document need no lookup.
+them. The number of hashes grows with the item. The search is not partitioned by
+size: hashes of a document above the largest one indexed need no lookup.
 Candidates are then checked on all shingles.
 """
 
