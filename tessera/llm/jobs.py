@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import contamination, host_trust, language_id, line_chunks, packing, passages, quality_model, quality_rules, set_join
+from tessera.llm import contamination, disclosure, host_trust, language_id, line_chunks, packing, passages, quality_model, quality_rules, set_join
 from tessera.llm.samples import held_out
 from tessera.sources.tables import read_table
 
@@ -68,3 +68,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Component of every document among those that share 85 percent of their four-word shingles."""
     return set_join.similar_groups(read_table(spark, folder, "documents"), width=4, percent=85)
+
+
+def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data and the words that reveal it in every document, as counts and spans."""
+    found = disclosure.find_disclosures(read_table(spark, folder, "documents"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, disclosure.KINDS), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
