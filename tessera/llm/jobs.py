@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import contamination, disclosure, host_trust, language_id, line_chunks, packing, passages, quality_model, quality_rules, set_join
 from tessera.llm.samples import held_out
+from tessera.llm.store import keep_ids
 from tessera.sources.tables import read_table
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
@@ -18,7 +19,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, by a model fitted on the labelled documents that are not held out."""
     documents = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").where(~held_out("doc_id", 4, 2)).select("doc_id", "quality")
-    model = quality_model.train(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality_model.train(documents, labels)
     return quality_model.score_documents(documents, model).select(
         "doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
@@ -43,10 +44,10 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts of every document and whether the quality rules keep it."""
-    counted = quality_rules.count_words(read_table(spark, folder, "documents"))
-    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    cutoffs = quality_rules.choose_cutoffs(counted.join(good, "doc_id"))
-    return quality_rules.judge(counted, cutoffs)
+    documents = read_table(spark, folder, "documents")
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
+    cutoffs = quality_rules.choose_cutoffs(quality_rules.count_words(keep_ids(documents, good, "doc_id")))
+    return quality_rules.judge(quality_rules.count_words(documents), cutoffs)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,8 +62,8 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces placed in sequences of 1,024 tokens."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack(read_table(spark, folder, "documents"), ranks)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack(read_table(spark, folder, "documents"), vocabulary)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

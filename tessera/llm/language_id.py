@@ -115,7 +115,7 @@ def fit(texts: list[str], languages: list[str], epochs: int = 4, rate: float = 4
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit on about ``per_language`` rows of each language of ``labelled`` (``doc_id, text, lang``); null labels are left out."""
     rows = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    sample = sample_by_class(rows, "lang", "doc_id", per_language)
+    sample = sample_by_class(rows, "lang", "doc_id", per_language).orderBy("doc_id").toArrow()
     if not len(sample):
         return LanguageModel([UNKNOWN], np.zeros((1 << BUCKET_BITS, 1), np.float32), np.zeros(1, np.float32), 1.0, 0.0)
     return fit(sample["text"].to_pylist(), sample["lang"].to_pylist())

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tessera.llm.samples import sample_by_class
 from tessera.llm.words import text_chunks
@@ -126,10 +127,13 @@ def fit(texts: list[str], labels: list[int], epochs: int = 6, rate: float = 0.01
     return model
 
 
-def train(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> QualityModel:
-    """Fit on about ``per_class`` rows of each ``quality`` (0 or 1) of ``labelled`` (``doc_id, text, quality``)."""
-    rows = labelled.where("quality is not null and text is not null").select("doc_id", "text", "quality")
-    sample = sample_by_class(rows, "quality", "doc_id", per_class)
+def train(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> QualityModel:
+    """Fit on about ``per_class`` documents (``doc_id, text``) of each ``quality``, 0 or 1, of ``labels`` (``doc_id, quality``).
+
+    The sample is drawn from the labels alone, so only its own texts are moved.
+    """
+    chosen = sample_by_class(labels.where("quality is not null").select("doc_id", "quality"), "quality", "doc_id", per_class)
+    sample = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toArrow()
     return fit(sample["text"].to_pylist(), sample["quality"].to_pylist())
 
 
