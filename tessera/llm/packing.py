@@ -11,7 +11,8 @@ pieces by their rank among those of equal length.
 
 from __future__ import annotations
 
-import base64
+import json
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -38,19 +39,31 @@ class Tokenizer:
 
     A token never crosses a single space or line end between other characters,
     so each word, with the separator before it, is tokenised once and kept.
-    Texts with longer runs of white space are tokenised whole.
+    Texts with longer runs of white space, or with a special token's own name,
+    are tokenised whole.
     """
 
-    def __init__(self, ranks: str):
-        with open(ranks, "rb") as lines:
-            table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+    def __init__(self, vocabulary: str):
+        with open(vocabulary, encoding="utf-8") as file:
+            read = json.load(file)
+        # The file writes each byte as a character: a visible one as itself, the others from 256 on.
+        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in visible]
+        byte = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
+        self.special = {t["content"]: t["id"] for t in read["added_tokens"]}
+        self.special_names = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
+        table = {bytes(map(byte.__getitem__, t)): i for t, i in read["model"]["vocab"].items() if t not in self.special}
         self.encoding = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
         self.sizes = np.zeros(max(table.values()) + 1, np.int64)
         self.sizes[list(table.values())] = [len(token) for token in table]
         self.known: dict[str, bytes | None] = {}
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        ids, at = [], 0
+        for name in self.special_names.finditer(text):
+            ids += [*self.encoding.encode_ordinary(text[at : name.start()]), self.special[name[0]]]
+            at = name.end()
+        return np.array(ids + self.encoding.encode_ordinary(text[at:]), "<u4").tobytes()
 
     def learn(self, words: set[str]) -> None:
         """Tokenise new words in one go. None marks what may join white space on its other side."""
@@ -73,15 +86,16 @@ class Tokenizer:
         out = []
         for text, words in zip(texts, split, strict=True):
             ids = [self.whole(words[0]), *map(self.known.__getitem__, words[1:])]
-            out.append(self.whole(text) if None in ids or words[0][-1:].isspace() else b"".join(ids))
+            joined = None in ids or words[0][-1:].isspace() or self.special_names.search(text)
+            out.append(self.whole(text) if joined else b"".join(ids))
         return out
 
 
-def cut_pieces(documents: DataFrame, ranks: str, length: int, separator: int = 0) -> DataFrame:
+def cut_pieces(documents: DataFrame, vocabulary: str, length: int, separator: int = 0) -> DataFrame:
     """Pieces of at most ``length`` tokens of every document with ``separator`` after it; see :data:`PIECE_SCHEMA`."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = Tokenizer(ranks), np.array([separator], "<u4").tobytes()
+        tokenizer, end = Tokenizer(vocabulary), np.array([separator], "<u4").tobytes()
         for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, len(b), TEXTS_AT_ONCE)):
             out: list[tuple] = []
             encoded = tokenizer.encode([t or "" for t in batch.column(1).to_pylist()])
@@ -170,16 +184,16 @@ def plan_sequences(histogram: np.ndarray) -> Plan:
     return Plan(*np.array(sorted(rows), np.int64).reshape(-1, 4).T)
 
 
-def pack(documents: DataFrame, ranks: str, length: int = 1024) -> DataFrame:
+def pack(documents: DataFrame, vocabulary: str, length: int = 1024) -> DataFrame:
     """Every piece of every document with its ``sequence_id`` and ``offset``.
 
-    ``ranks`` is the path of a byte-level vocabulary in rank form, readable on
-    every executor. Null texts count as empty and have one piece, the separator.
+    ``vocabulary`` is the path of a byte-level BPE tokenizer's JSON file, readable
+    on every executor. Null texts count as empty and have one piece, the separator.
     Pieces of a sequence follow each other from offset 0 without gaps. Other
     columns are ignored; an empty table gives no rows.
     """
     work = Workspace(documents.sparkSession, "packing")
-    pieces = work.save(cut_pieces(documents, ranks, length))
+    pieces = work.save(cut_pieces(documents, vocabulary, length))
     histogram = np.zeros(length + 1, np.int64)
     for r in pieces.groupBy("length").count().collect():
         histogram[r["length"]] = r["count"]

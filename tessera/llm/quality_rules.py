@@ -2,11 +2,11 @@
 
 Each document gets counts of words, symbols, repeated lines and repeated
 phrases. Rules reject documents whose counts pass a cutoff. The cutoffs are
-chosen on labelled documents: from the loosest to the strictest, a cutoff is
-taken while an exact binomial upper bound of its rejection rate among good
-documents stays within the allowed risk. The allowed risk is shared among the
-rules, and the error probability among all rules and strata, so that with the
-stated confidence no stratum loses more than the stated share of good documents.
+chosen on labelled documents: the cutoffs of all rules are tightened together,
+step by step, while an exact binomial upper bound of the share of good documents
+that they reject stays within the allowed risk. The error probability is divided
+among the strata, so that with the stated confidence no stratum loses more than
+the stated share of good documents.
 """
 
 from __future__ import annotations
@@ -27,10 +27,10 @@ PHRASE = 5
 STRATA = [0, 100, 500, 2000]
 # Measures, larger being worse, and their cutoffs from loose to strict.
 MEASURES = {
-    "symbols_per_word": (lambda: F.col("n_symbols") / F.col("n_words"), np.geomspace(5, 0.02, 40)),
-    "repeated_line_share": (lambda: 10 * F.col("n_dup_lines") / F.col("n_words"), np.geomspace(5, 0.02, 40)),
-    "repeated_phrase_share": (lambda: F.col("n_repeat_words") / F.col("n_words"), np.geomspace(1, 0.01, 40)),
-    "word_length": (lambda: F.col("word_chars") / F.col("n_words"), np.geomspace(60, 6, 40)),
+    "symbols_per_word": (lambda: F.try_divide(F.col("n_symbols"), F.col("n_words")), np.geomspace(5, 0.02, 40)),
+    "repeated_line_share": (lambda: F.try_divide(10 * F.col("n_dup_lines"), F.col("n_words")), np.geomspace(5, 0.02, 40)),
+    "repeated_phrase_share": (lambda: F.try_divide(F.col("n_repeat_words"), F.col("n_words")), np.geomspace(1, 0.01, 40)),
+    "word_length": (lambda: F.try_divide(F.col("word_chars"), F.col("n_words")), np.geomspace(60, 6, 40)),
 }
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -133,27 +133,25 @@ def upper_bound(bad: int, n: int, error: float) -> float:
 
 
 def choose_cutoffs(good: DataFrame, risk: float = 0.02, error: float = 0.05) -> dict[tuple[int, str], float]:
-    """Strictest safe cutoff of each stratum and measure, from the counts of documents labelled as good.
+    """Strictest safe cutoffs of each stratum, from the counts of documents labelled as good.
 
-    Cutoffs are tested in a fixed order and testing stops at the first that
-    fails, so one error share per stratum and measure covers all of its
-    cutoffs. A stratum with too few labels to prove any cutoff has none.
+    Steps are tested in a fixed order and testing stops at the first that fails,
+    so one error share per stratum covers all of its steps. A stratum with too
+    few labels to prove any step has no cutoffs.
     """
-    binned = [F.struct(F.lit(name).alias("measure"), sum(F.when(measure() > float(c), 1).otherwise(0) for c in cutoffs).alias("passed"))
-              for name, (measure, cutoffs) in MEASURES.items()]
-    rows = good.where(~base_failed()).select(stratum().alias("stratum"), F.explode(F.array(*binned)).alias("m")).groupBy(
-        "stratum", "m.measure", "m.passed").count().collect()
+    passed = [sum(F.when(measure() > float(c), 1).otherwise(0) for c in cutoffs) for measure, cutoffs in MEASURES.values()]
+    steps = min(len(cutoffs) for _, cutoffs in MEASURES.values())
+    rows = good.where(~base_failed()).select(stratum().alias("stratum"), F.greatest(*passed).alias("passed")).groupBy("stratum", "passed").count().collect()
     chosen = {}
     for k in range(len(STRATA)):
-        for name, (_, cutoffs) in MEASURES.items():
-            passed = {r["passed"]: r["count"] for r in rows if (r["stratum"], r["measure"]) == (k, name)}
-            n = sum(passed.values())
-            for i, cutoff in enumerate(cutoffs):
-                # A document beyond a cutoff is beyond all stricter ones too.
-                rejected = sum(c for p, c in passed.items() if p >= len(cutoffs) - i)
-                if not n or upper_bound(rejected, n, error / (len(STRATA) * len(MEASURES))) > risk / len(MEASURES):
-                    break
-                chosen[k, name] = float(cutoff)
+        counts = {r["passed"]: r["count"] for r in rows if r["stratum"] == k}
+        n = sum(counts.values())
+        for i in range(steps):
+            # A document beyond a cutoff is beyond all stricter ones too.
+            rejected = sum(c for p, c in counts.items() if p >= steps - i)
+            if not n or upper_bound(rejected, n, error / len(STRATA)) > risk:
+                break
+            chosen |= {(k, name): float(cutoffs[i]) for name, (_, cutoffs) in MEASURES.items()}
     return chosen
 
 
@@ -161,5 +159,5 @@ def judge(counted: DataFrame, cutoffs: dict[tuple[int, str], float]) -> DataFram
     """``counted`` with ``base_failed`` and ``kept``."""
     rejected = F.lit(False)
     for (k, name), cutoff in cutoffs.items():
-        rejected = rejected | ((stratum() == k) & (MEASURES[name][0]() > cutoff))
+        rejected = rejected | ((stratum() == k) & F.coalesce(MEASURES[name][0]() > cutoff, F.lit(False)))
     return counted.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & ~rejected)

@@ -71,13 +71,13 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
 
     JSON is canonical: keys sorted, no white space, so equal arguments are equal
     text. Of repeated results, and of calls that repeat an id, the one of the
-    smallest turn counts; the other calls are kept with an error and without a
-    result. Calls on a cycle have a null level. Null ids link with nothing.
+    smallest turn counts, of several in that turn one of them; the other calls are
+    kept with an error and without a result. Calls on a cycle have a null level. Null ids link with nothing.
     """
     work = Workspace(calls.sparkSession, "tool_calls")
-    calls = calls.select(*KEY, "turn", "name", "after", "arguments")
+    calls = work.save(calls.select(*KEY, "turn", "name", "after", "arguments").withColumn("row", F.monotonically_increasing_id()))
     first_call = calls.where("call_id is not null").groupBy(*KEY).agg(
-        F.min(F.struct("turn", "after")).alias("f")).select(*KEY, F.col("f.turn").alias("first_turn"), F.col("f.after").alias("after"))
+        F.min(F.struct("turn", "row", "after")).alias("f")).select(*KEY, F.col("f.row").alias("first_row"), F.col("f.after").alias("after"))
     first_call = work.save(first_call)
     levels = chain_levels(work, first_call.select(*KEY, "after"))
     answers = results.where("call_id is not null").groupBy(*KEY).agg(F.min(F.struct("turn", "content")).alias("r")).select(
@@ -85,7 +85,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     linked = first_call.drop("after").join(levels, KEY, "left").join(answers, KEY, "left")
     rows = calls.join(linked, KEY, "left").join(tools.select("name", "parameters"), "name", "left")
 
-    parsed, first = F.try_parse_json("arguments"), F.coalesce(F.col("turn").eqNullSafe(F.col("first_turn")), F.lit(False))
+    parsed, first = F.try_parse_json("arguments"), F.coalesce(F.col("row") == F.col("first_row"), F.lit(False))
     problem = lambda condition, text: F.when(condition, F.lit(text))
     errors = F.concat(
         F.array_compact(F.array(

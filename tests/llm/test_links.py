@@ -30,6 +30,16 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert [rows["c", 100 - i]["level"] for i in range(20)] == list(range(20))
 
 
+def test_of_calls_with_one_id_in_one_turn_a_single_one_gets_the_result(spark):
+    call = ("x", 1, "1", "add", '{"a": 1}', None)
+    calls = spark.createDataFrame([call, call, (*call[:4], '{"a": 2}', None)], "conv_id string, turn int, call_id string, name string, arguments string, after string")
+    results = spark.createDataFrame([("x", 2, "1", "ok")], "conv_id string, turn int, call_id string, content string")
+    tools = spark.createDataFrame(TOOLS, "name string, parameters array<struct<name: string, type: string, required: boolean>>")
+    rows = link_tool_calls(calls, results, tools).collect()
+    assert sorted(r["errors"] for r in rows) == [[], ["repeated id"], ["repeated id"]]
+    assert sum("result" in json.loads(r["message"]) for r in rows) == 1
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (201, 200), (200, 201)]
     found = connected_components(Workspace(spark, "graph"), spark.createDataFrame(edges, "u long, v long"))

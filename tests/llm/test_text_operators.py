@@ -22,7 +22,8 @@ def words(rng, n, size=400):
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(3)
-    odd = [None, "", " ", "\n\n", "a", "Ä ö\tß\x0bx", "a  b   c \n d", "x\n x\nx\n\nx\r\n", "# * $ % <b> | &", "日本語 テキスト 。", "é\u00a0\u00a0 f", "no " * 5000]
+    odd = [None, "", " ", "\n\n", "a", "Ä ö\tß\x0bx", "a  b   c \n d", "x\n x\nx\n\nx\r\n", "# * $ % <b> | &", "日本語 テキスト 。", "é\u00a0\u00a0 f", "no " * 5000,
+           "a <|endoftext|> b<|endoftext|>", "<|endoftext|>", "  <|endoftext|>\n\n x"]
     lines = [" ".join(words(rng, rng.randint(1, 9), 9)) for _ in range(30)]
     return odd + ["\n".join(rng.choices(lines, k=rng.randint(1, 25))) for _ in range(60)]
 
@@ -54,7 +55,7 @@ def test_pieces_are_the_tokens_of_the_tokenizer_and_fill_sequences(documents, te
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     ids = [tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for t in texts]
-    rows = packing.pack(documents, f"{folder}/byte_bpe_50k.tiktoken", length=64).collect()
+    rows = packing.pack(documents, f"{folder}/byte_bpe_50k.json", length=64).collect()
     seen, filled = Counter(), {}
     for r in rows:
         own = ids[r["doc_id"]]
@@ -73,24 +74,40 @@ def test_pieces_are_the_tokens_of_the_tokenizer_and_fill_sequences(documents, te
 
 
 def without_repeated_runs(texts):
+    """Lines outside all windows of 2, 4, 8 and 16 lines with enough text that stood earlier."""
     seen, left = set(), {}
     for i, text in sorted(texts.items()):
         lines, gone = text.split("\n"), set()
-        for k, pair in enumerate(zip(lines, lines[1:], strict=False)):
-            if pair in seen:
-                gone |= {k, k + 1}
-            seen.add(pair)
+        for at in range(len(lines)):
+            for n in (2, 4, 8, 16):
+                window = tuple(lines[at : at + n])
+                if len(window) == n and sum(len(line.strip(" ")) for line in window) >= 50:
+                    gone |= set(range(at, at + n)) if window in seen else set()
+                    seen.add(window)
         left[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
     return left
 
 
 def test_repeated_runs_of_lines_go(documents, texts):
-    left = line_chunks.remove_repeated_chunks(documents)
-    assert left.columns == documents.columns
+    left = line_chunks.remove_repeated_chunks(documents.withColumn("removed", documents.score))
+    assert left.columns == [*documents.columns, "removed"]
     expected = without_repeated_runs({i: t for i, t in enumerate(texts) if t is not None})
     assert {r["doc_id"]: r["text"] for r in left.collect()} == expected | {i: None for i, t in enumerate(texts) if t is None}
 
 
+def test_short_lines_that_texts_share_stay(spark):
+    """Blank lines and closing braces are common and no copies."""
+    rows = ["a one\n\n\nb two", "c three\n\n\nd four", "if (x) {\n  go(x)\n}\n\nend", "z {\n}\n\nw", "y {\n}\n\nv"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert {r[0]: r[1] for r in line_chunks.remove_repeated_chunks(docs).collect()} == dict(enumerate(rows))
+
+
+def test_copies_with_short_lines_leave_no_scraps(spark):
+    text = "a line of some length that stands at the top of a text\n}\n\n}\nanother line of some length, after three short ones\n}\n\n}"
+    docs = spark.createDataFrame([(0, text), (1, text), (2, "own\n" + text + "\nown too")], "doc_id long, text string")
+    assert {r[0]: r[1] for r in line_chunks.remove_repeated_chunks(docs).collect()} == {0: text, 1: "", 2: "own\nown too"}
+
+
 def test_copies_and_short_runs_of_lines_leave_nothing_behind(spark):
     rng = random.Random(21)
     own = lambda n: [" ".join(words(rng, 8, 10**6)) for _ in range(n)]
@@ -183,6 +200,12 @@ def test_quality_model_learns_and_its_gradient_is_right(spark, documents):
     assert len(scores) == documents.count() and all(0 <= r["score"] <= 1 for r in scores)
 
 
+def test_texts_without_words_are_judged_with_all_cutoffs(spark, documents):
+    cutoffs = {(k, name): 0.01 for k in range(4) for name in quality_rules.MEASURES}
+    judged = quality_rules.judge(quality_rules.count_words(documents), cutoffs).collect()
+    assert len(judged) == documents.count() and not any(r["kept"] is None or r["kept"] and r["base_failed"] for r in judged)
+
+
 def test_binomial_bound_and_cutoffs(spark):
     assert quality_rules.upper_bound(0, 100, 0.05) == pytest.approx(1 - 0.05 ** (1 / 100), abs=1e-6)
     assert quality_rules.upper_bound(5, 100, 0.05) == pytest.approx(0.10225, abs=1e-4)
