@@ -80,39 +80,44 @@ def dim_deliveryman(staged_courier: DataFrame) -> DataFrame:
     return dimension(staged_courier, COURIER_DIM)
 
 
-def time_rows(time_marks: DataFrame, start: int = 0, least_year: int | None = LEAST_YEAR) -> DataFrame:
-    """Time-dimension rows for the distinct non-NULL ``time_mark`` values, ids from start+1.
+def numbered_times(time_marks: DataFrame, start: int = 0, least_year: int | None = LEAST_YEAR) -> DataFrame:
+    """Each distinct non-NULL ``time_mark`` with its parts and an id from start+1, those in range first.
 
-    Times of years up to ``least_year`` break the dimension's range check and have no row, so their
-    deliveries stay out of the fact too; months and days are in range for any time.
+    ``in_range`` is false for years up to ``least_year``: such times have no row in the time dimension,
+    but facts still refer to them. Months and days are in range for any time.
     """
-    marks = time_marks.select("time_mark").where(F.col("time_mark").isNotNull()).distinct()
-    if least_year is not None:
-        marks = marks.where(F.year("time_mark") > least_year)
-    numbered = dense_ids(marks, ["time_mark"], start=start)
     tm = F.col("time_mark")
-    return numbered.select(
+    out = F.lit(False) if least_year is None else F.year(tm) <= least_year
+    marks = time_marks.select("time_mark").where(tm.isNotNull()).distinct().withColumn("out_of_range", out)
+    return dense_ids(marks, ["out_of_range", "time_mark"], start=start).select(
         "id",
         "time_mark",
         F.year(tm).cast(T.ShortType()).alias("year"),
         F.month(tm).cast(T.ShortType()).alias("month"),
         F.dayofmonth(tm).cast(T.ShortType()).alias("day"),
         F.date_format(tm, "HH:mm:ss.SSSSSS").alias("time"),
+        (~F.col("out_of_range")).alias("in_range"),
     )
 
 
+def order_times(staged_delivery: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """All readable order times of the deliveries, numbered; with ``existing``, only those not in it, after its largest id."""
+    marks = staged_delivery.select(F.col("order_date_created").alias("time_mark"))
+    if existing is None:
+        return numbered_times(marks)
+    start = existing.agg(F.max("id")).first()[0] or 0
+    return numbered_times(marks.join(existing.select("time_mark"), "time_mark", "left_anti"), start)
+
+
 def dim_time(staged_delivery: DataFrame, start: int = 0, least_year: int | None = LEAST_YEAR) -> DataFrame:
     """One row per distinct order timestamp of the deliveries that passes the range check."""
-    return time_rows(staged_delivery.select(F.col("order_date_created").alias("time_mark")), start, least_year)
+    marks = staged_delivery.select(F.col("order_date_created").alias("time_mark"))
+    return numbered_times(marks, start, least_year).where("in_range").drop("in_range")
 
 
 def dim_time_append(existing: DataFrame, staged_delivery: DataFrame) -> DataFrame:
-    """New time rows for timestamps not yet in ``existing``, numbered after its largest id."""
-    start = existing.agg(F.max("id")).first()[0] or 0
-    marks = staged_delivery.select(F.col("order_date_created").alias("time_mark")).join(
-        existing.select("time_mark"), "time_mark", "left_anti"
-    )
-    return time_rows(marks, start)
+    """New time rows for timestamps not yet in ``existing``, in range or not, numbered after its largest id."""
+    return order_times(staged_delivery, existing).drop("in_range")
 
 
 FACT_COLUMNS = [
@@ -128,11 +133,12 @@ FACT_COLUMNS = [
 ]
 
 
-def fact_rows(staged_delivery: DataFrame, flat_orders: DataFrame, time_dim: DataFrame, start: int = 0) -> DataFrame:
+def fact_rows(staged_delivery: DataFrame, flat_orders: DataFrame, times: DataFrame, start: int = 0) -> DataFrame:
     """Fact rows: each delivery with a readable order time joined to its order.
 
     Deliveries whose order is unknown drop out. ``date_id`` comes from
-    ``time_dim``, which must hold every order timestamp of the deliveries.
+    ``times`` (:func:`order_times`), which must hold every order timestamp of the
+    deliveries, those outside the time dimension's range too.
     """
     deliveries = (
         staged_delivery.dropDuplicates(["delivery_id"])
@@ -144,7 +150,7 @@ def fact_rows(staged_delivery: DataFrame, flat_orders: DataFrame, time_dim: Data
         F.col("client").alias("client_id"),
         F.col("restaurant").alias("restaurant_id"),
     )
-    times = time_dim.select(F.col("time_mark").alias("order_date_created"), F.col("id").alias("date_id"))
+    times = times.select(F.col("time_mark").alias("order_date_created"), F.col("id").alias("date_id"))
     joined = deliveries.join(orders, "order_id").join(times, "order_date_created")
     numbered = dense_ids(joined, ["delivery_id"], start=start)
     return numbered.select(

@@ -140,7 +140,7 @@ def fact_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery fact joined to orders and the time dimension."""
     staged = rest.stage_delivery(read_table(spark, folder, "delivery"))
     orders = documents.flatten_documents(read_table(spark, folder, "order_docs"))
-    return star.fact_rows(staged, orders, star.dim_time(staged))
+    return star.fact_rows(staged, orders, star.order_times(staged))
 
 
 def assign_surrogate_ids(spark: SparkSession, folder: str, current_max: int = 0) -> DataFrame:
