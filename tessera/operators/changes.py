@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -167,3 +167,26 @@ def to_log_images(changes: DataFrame, table: str) -> DataFrame:
         {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
     )
     return changes.select(F.lit(table).alias("table_name"), image.alias("values"))
+
+
+def history(log: DataFrame, deletes: DataFrame) -> DataFrame:
+    """What each logged row held and when: ``table_name, row_key, valid_from, valid_to, deleted, content``.
+
+    Of the entries of a row at one time one counts: a delete, else the version
+    with the largest id. A version equal to the one in force changes nothing,
+    nor does deleting an absent row; a version after a delete creates the row
+    again. ``valid_to`` is NULL for the rows still there.
+    """
+    def entries(df: DataFrame, deleted: bool) -> DataFrame:
+        key = F.coalesce(*[F.when(F.col("table_name") == t, F.get_json_object("values", f"$.{k}").try_cast("long")) for t, k in KEYS.items()])
+        content = F.lit(None).cast("string") if deleted else F.col("values")
+        return df.select("table_name", key.alias("row_key"), "time", F.struct(F.lit(deleted).alias("deleted"), "id", content.alias("content")).alias("e"))
+
+    of_row = Window.partitionBy("table_name", "row_key").orderBy("time")
+    effective = entries(log, False).unionByName(entries(deletes, True)).where("row_key is not null").groupBy(
+        "table_name", "row_key", "time").agg(F.max("e").alias("e")).select("table_name", "row_key", "time", "e.content")
+    changed = effective.withColumn("before", F.lag("content").over(of_row)).where(~F.col("content").eqNullSafe(F.col("before")))
+    ended = changed.withColumn("valid_to", F.lead("time").over(of_row)).withColumn("next", F.lead("content").over(of_row))
+    return ended.where("content is not null").select(
+        "table_name", "row_key", F.col("time").alias("valid_from"), "valid_to",
+        (F.col("valid_to").isNotNull() & F.col("next").isNull()).alias("deleted"), "content")

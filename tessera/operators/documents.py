@@ -122,3 +122,39 @@ def changed_since(docs: DataFrame, watermark, time_col: str = "update_time") ->
         raise ValueError("no document watermark is stored; run a full load first")
     ts = bdate(F.col(time_col))
     return docs.where(F.date_trunc("second", ts).cast(T.TimestampNTZType()) > F.lit(watermark).cast(T.TimestampNTZType()))
+
+
+def first_value(c: Column, t: T.DataType) -> Column:
+    """A value as text; of an object the first of its values that is not NULL, however deep."""
+    if isinstance(t, T.StructType):
+        return F.coalesce(*[first_value(c.getField(f.name), f.dataType) for f in t.fields])
+    if isinstance(t, T.ArrayType):
+        return F.to_json(c)
+    return c.cast(T.StringType())
+
+
+def flatten_found(docs: DataFrame, key: str = "_id") -> DataFrame:
+    """One text row per document with every field found in its schema; arrays become the document's key when present."""
+    parent = first_value(F.col(key), docs.schema[key].dataType)
+    return docs.select(*[
+        (F.when(F.col(f"`{f.name}`").isNotNull(), parent) if isinstance(f.dataType, T.ArrayType)
+         else scalar_text(F.col(f"`{f.name}`"), f.dataType)).alias(f.name) for f in docs.schema.fields])
+
+
+def array_fields(docs: DataFrame) -> list[str]:
+    return [f.name for f in docs.schema.fields if isinstance(f.dataType, T.ArrayType)]
+
+
+def found_children(docs: DataFrame, field: str, key: str = "_id") -> DataFrame:
+    """``parent_id, pos, element`` of any array field, ``pos`` from 1 and ``element`` a map of its non-NULL values as text.
+
+    A map holds whatever keys an element has, so elements of later loads fit the
+    same table. An element that is no object has its value under ``value``.
+    """
+    kind = docs.schema[field].dataType.elementType
+    el = F.col("_el")
+    fields = [(f.name, first_value(el.getField(f.name), f.dataType)) for f in kind.fields] if isinstance(kind, T.StructType) else [
+        ("value", first_value(el, kind))]
+    values = F.map_filter(F.map_from_arrays(F.array(*[F.lit(n) for n, _ in fields]), F.array(*[v for _, v in fields])), lambda _, v: v.isNotNull())
+    return docs.select(first_value(F.col(key), docs.schema[key].dataType).alias("parent_id"), F.posexplode(F.col(f"`{field}`")).alias("pos", "_el")).select(
+        "parent_id", (F.col("pos") + 1).cast("int").alias("pos"), values.alias("element"))

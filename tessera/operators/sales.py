@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.money import commission, courier_income
-from tessera.functions.text import oid, read_timestamp
+from tessera.functions.text import bdate, oid, read_timestamp
 from tessera.operators import changes
 from tessera.operators.marts import MONEY, WHOLE
 
@@ -134,3 +134,44 @@ def courier_income_by_restaurant(deliveries: DataFrame, order_docs: DataFrame, c
         F.sum("tips").cast(MONEY).alias("tips"),
     ).join(names, "restaurant_id", "left").select(
         "restaurant_id", "restaurant_name", "year", "month", "orders_amount", "orders_total_cost", "company_commission", "courier_income", "tips")
+
+
+def client_retention(order_docs: DataFrame) -> DataFrame:
+    """Clients by the month of their first order, and how many of them order again in each later month.
+
+    Orders are summed per client and month first, so a busy client is a few rows.
+    """
+    orders = order_docs.select(oid(F.col("client.id")).alias("client"), F.trunc(bdate("order_date"), "month").alias("month"), "cost")
+    active = orders.where("client is not null and month is not null").groupBy("client", "month").agg(F.count("*").alias("orders"), F.sum("cost").alias("revenue"))
+    first = active.withColumn("cohort", F.min("month").over(Window.partitionBy("client")))
+    later = F.months_between("month", "cohort").cast("int")
+    cells = first.groupBy("cohort", later.alias("months_later")).agg(
+        F.count("*").alias("active_clients"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    size = F.first("active_clients").over(Window.partitionBy("cohort").orderBy("months_later"))
+    return cells.select("cohort", "months_later", size.alias("cohort_clients"), "active_clients", "orders", "revenue")
+
+
+def busy_periods(deliveries: DataFrame) -> DataFrame:
+    """Unbroken stretches in which a courier has a delivery under way, with how many there were and the most at once.
+
+    ``deliveries``: ``delivery_id`` (unique), ``deliveryman_id, started, ended``.
+    Starts and ends are read in order within each courier's day, and what is
+    open from earlier days is added from sums per day, so a very busy courier is
+    spread over many tasks.
+    """
+    events = deliveries.select("deliveryman_id", "delivery_id", F.explode(F.array(
+        F.struct(F.col("started").alias("time"), F.lit(1).alias("step")), F.struct(F.col("ended").alias("time"), F.lit(-1).alias("step")))).alias("e")).select(
+        "deliveryman_id", "delivery_id", "e.*").withColumn("day", F.to_date("time"))
+    in_day = Window.partitionBy("deliveryman_id", "day").orderBy("time", "step", "delivery_id")
+    earlier = Window.partitionBy("deliveryman_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("deliveryman_id", "day").agg(F.sum("step").alias("steps"), F.max("time").alias("last")).select(
+        "deliveryman_id", "day", F.coalesce(F.sum("steps").over(earlier), F.lit(0)).alias("open"), F.max("last").over(earlier).alias("last"))
+    marked = events.join(days, ["deliveryman_id", "day"]).withColumn("under_way", F.col("open") + F.sum("step").over(in_day.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+        "before", F.coalesce(F.lag("time").over(in_day), "last"))
+    starts = (F.col("step") == 1) & (F.col("under_way") == 1) & (F.col("before").isNull() | (F.col("before") < F.col("time")))
+    marked = marked.withColumn("start", F.when(starts, F.col("time")))
+    carried = marked.groupBy("deliveryman_id", "day").agg(F.max("start").alias("start")).select(
+        "deliveryman_id", "day", F.max("start").over(earlier).alias("carried"))
+    started = F.coalesce(F.max("start").over(in_day.rowsBetween(Window.unboundedPreceding, 0)), "carried")
+    return marked.join(carried, ["deliveryman_id", "day"]).withColumn("started_at", started).groupBy("deliveryman_id", "started_at").agg(
+        F.max("time").alias("ended_at"), F.count_if(F.col("step") == 1).alias("deliveries"), F.max("under_way").alias("peak"))

@@ -85,3 +85,9 @@ class WatermarkStore:
         self.spark.createDataFrame(
             [(source, value, dt.datetime.now())], STORE_SCHEMA
         ).write.mode("append").parquet(self.path)
+
+    def advance(self, source: str, mark: DataFrame | dt.datetime | None) -> None:
+        """Commit ``mark`` only if it is later than the stored one, so a repeated or late batch never moves it back."""
+        value, stored = mark.first()["watermark"] if isinstance(mark, DataFrame) else mark, self.get(source)
+        if value is not None and (stored is None or value > stored):
+            self.set(source, value)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import changes
 from tessera.plans import defaults
@@ -41,6 +42,24 @@ def current_client_state(spark: SparkSession, folder: str) -> DataFrame:
     return changes.current_state(read_table(spark, folder, "change_log"), "client")
 
 
+def relational_history_with_deletes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """What every row of the four logged tables held, from when until when, deletes included.
+
+    Under ``target``, ``current/<table>`` holds the rows still there, typed.
+    """
+    root = target or sinks.new_run_dir(spark, "history")
+    sinks.overwrite(changes.history(read_table(spark, folder, "change_log"), read_table(spark, folder, "delete_log")), f"{root}/history")
+    history = spark.read.parquet(f"{root}/history")
+
+    def write_current(table: str) -> None:
+        rows = history.where((F.col("table_name") == table) & F.col("valid_to").isNull())
+        image = changes.decode_image(F.col("content"), changes.IMAGE_SCHEMAS[table])
+        sinks.overwrite(rows.select(image.alias("row")).select("row.*"), f"{root}/current/{table}")
+
+    sinks.run_concurrently((lambda t=table: write_current(t)) for table in changes.IMAGE_SCHEMAS)
+    return history
+
+
 def upsert_payment_changes(spark: SparkSession, folder: str, watermark=defaults.LOG_WATERMARK,
                            target: str | None = None) -> DataFrame:
     """Payment snapshot with logged changes after the watermark merged in, latest version winning.
@@ -101,3 +120,20 @@ UPSERT_PAYMENT_CHANGES_SQL = f"""
     UNION ALL
     SELECT payment_id, client_id, dish_id, dish_amount, order_id, order_time, order_sum, tips FROM payment
     WHERE payment_id NOT IN (SELECT payment_id FROM c)"""
+
+RELATIONAL_HISTORY_WITH_DELETES_SQL = """
+    WITH entry AS (
+      SELECT table_name, time, false AS gone, id, values AS content,
+        TRY_CAST(json_extract_string(values, '$.' || table_name || '_id') AS BIGINT) AS row_key FROM change_log
+      UNION ALL
+      SELECT table_name, time, true, id, NULL, TRY_CAST(json_extract_string(values, '$.' || table_name || '_id') AS BIGINT) FROM delete_log),
+    effective AS (
+      SELECT * FROM entry WHERE row_key IS NOT NULL AND table_name IN ('category', 'client', 'dish', 'payment')
+      QUALIFY row_number() OVER (PARTITION BY table_name, row_key, time ORDER BY gone DESC, id DESC) = 1),
+    changed AS (
+      SELECT * FROM effective
+      QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY table_name, row_key ORDER BY time)),
+    ended AS (
+      SELECT *, lead(time) OVER w AS valid_to, coalesce(lead(gone) OVER w, false) AS deleted
+      FROM changed WINDOW w AS (PARTITION BY table_name, row_key ORDER BY time))
+    SELECT table_name, row_key, time AS valid_from, valid_to, deleted, content FROM ended WHERE NOT gone"""

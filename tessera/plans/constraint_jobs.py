@@ -24,6 +24,10 @@ KEYS = {
 OPTIONAL = {"dim_delivery": ("rating", "tips"), "fact_deliveries": ("valid_from", "valid_to")}
 
 
+def _ranges(table: str) -> dict[str, tuple[str, Column]]:
+    return {"year": ("range", F.col("year") <= star.LEAST_YEAR)} if table == "dim_time" else {}
+
+
 def _row_key(table: str) -> Column:
     if table == "dim_time":
         return F.date_format("time_mark", "yyyy-MM-dd HH:mm:ss.SSSSSS")
@@ -41,17 +45,8 @@ def enforce_declared_constraints(spark: SparkSession, folder: str, target: str |
     """
     root = target or sinks.new_run_dir(spark, "constraints")
     too_large = {c: ("precision", F.abs(c) >= MONEY_BELOW) for c in MONEY_COLUMNS} | {"rating": ("precision", F.abs("rating") >= RATING_BELOW)}
-    tables = {
-        "dim_clients": jobs.dim_clients(spark, folder),
-        "dim_restaurants": jobs.dim_restaurants(spark, folder),
-        "dim_orders": jobs.dim_orders(spark, folder),
-        "dim_delivery": jobs.dim_delivery(spark, folder),
-        "dim_deliveryman": jobs.dim_deliveryman(spark, folder),
-        "dim_time": jobs.dim_time(spark, folder, least_year=None),
-        "fact_deliveries": jobs.fact_deliveries(spark, folder),
-        "courier_income_all_months": jobs.courier_income_all_months(spark, folder),
-    }
-    rules = {"dim_time": {"year": ("range", F.col("year") <= star.LEAST_YEAR)}, "courier_income_all_months": too_large}
+    tables = star_tables(spark, folder) | {"courier_income_all_months": jobs.courier_income_all_months(spark, folder)}
+    rules = {"dim_time": _ranges("dim_time"), "courier_income_all_months": too_large}
 
     def split(table: str) -> DataFrame:
         sinks.overwrite(broken_rules(tables[table], OPTIONAL.get(table, ()), rules.get(table)), f"{root}/checked/{table}")
@@ -64,6 +59,35 @@ def enforce_declared_constraints(spark: SparkSession, folder: str, target: str |
     return reduce(DataFrame.unionByName, sinks.run_concurrently((lambda t=t: split(t)) for t in tables))
 
 
+def star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Rows of the seven star tables, the time dimension before its range check."""
+    made = {name: getattr(jobs, name)(spark, folder) for name in KEYS if name != "dim_time"}
+    return made | {"dim_time": jobs.dim_time(spark, folder, least_year=None)}
+
+
+def sound_rows(table: str, rows: DataFrame) -> DataFrame:
+    """Rows of a star table that break no declared rule and share their key with no other row."""
+    whole = broken_rules(rows, OPTIONAL.get(table, ()), _ranges(table)).where(F.size("broken") == 0).drop("broken")
+    repeated = rows.groupBy(KEYS[table]).count().where("count > 1").select(KEYS[table])
+    return whole.join(repeated, KEYS[table], "left_anti").select(*rows.columns)
+
+
+def replace_if_sound(spark: SparkSession, table: str, rows: DataFrame, path: str) -> tuple[int, int]:
+    """Replace a star table by ``rows`` unless one of them breaks a rule or repeats a key; returns the rows offered and those broken.
+
+    The load is written beside the current version and checked as written; the
+    table's pointer moves only if nothing is broken, so readers see the old rows
+    or the new ones.
+    """
+    version = sinks.write_version(spark, rows, path, switch=False)
+    checked = broken_rules(spark.read.schema(rows.schema).parquet(version), OPTIONAL.get(table, ()), _ranges(table))
+    keys = checked.groupBy(KEYS[table]).agg(F.count("*").alias("n"), F.count_if(F.size("broken") > 0).alias("broken"))
+    offered, violations = keys.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(F.col("broken"))), F.lit(0))).first()
+    if not violations:
+        sinks.switch_version(spark, path, version)
+    return offered, violations
+
+
 # ---------------------------------------------------------------- SQL statement of the result
 # DuckDB SQL over the input tables (registered as views under their names).
 

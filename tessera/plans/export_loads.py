@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.text import bdate
+from tessera.operators import documents
+from tessera.operators.staging import stamp_audit
 from tessera.plans.warehouse import Warehouse
 from tessera.sources import sinks
 from tessera.sources.tables import read_csv_text
@@ -50,6 +53,29 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(f"{fields}, {CORRUPT} string").json(path, multiLine=name in RESPONSES, columnNameOfCorruptRecord=CORRUPT)
 
 
+def load_collections(spark: SparkSession, paths: dict[str, str], load_ts: dt.datetime, target: str | None = None) -> DataFrame:
+    """Stage collections of JSON documents, a document per line, whose fields nobody declared.
+
+    All fields are found in the documents. Each collection gets a parent table,
+    ``mongo_<collection>``, and each of its array fields a child table,
+    ``mongo_<collection>_<field>``. Returns every array element: ``collection,
+    field, parent_id, pos`` and ``element``, its values as ``key=value`` in order of the keys.
+    """
+    wh = Warehouse(spark, target or sinks.new_run_dir(spark, "collections"))
+    docs = {name: spark.read.json(path, primitivesAsString=True) for name, path in paths.items()}
+    tables = {f"mongo_{name}": documents.flatten_found(df) for name, df in docs.items()}
+    children = {f"mongo_{name}_{field}": (name, field) for name, df in docs.items() for field in documents.array_fields(df)}
+    tables |= {table: documents.found_children(docs[name], field) for table, (name, field) in children.items()}
+    sinks.run_concurrently(
+        (lambda df=df, table=table: sinks.overwrite_batches(stamp_audit(df, load_ts), wh.path("staging", table))) for table, df in tables.items())
+    pairs = F.array_sort(F.map_entries("element"))
+    text = F.array_join(F.transform(pairs, lambda e: F.concat(e["key"], F.lit("="), e["value"])), "; ")
+    none = spark.createDataFrame([], "collection string, field string, parent_id string, pos int, element string")
+    return reduce(DataFrame.unionByName, [none] + [
+        wh.read("staging", table).select(F.lit(name).alias("collection"), F.lit(field).alias("field"), "parent_id", "pos", text.alias("element"))
+        for table, (name, field) in children.items()])
+
+
 def load_exports(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stage every source below ``folder``; return key, text and update time of each distinct record.
 

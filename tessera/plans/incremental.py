@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import bdate
 from tessera.operators import batches, changes, star, watermarks
-from tessera.plans.warehouse import COLLECTIONS, Warehouse, build_mart, stage_documents, stage_log, stage_rest
+from tessera.plans.warehouse import COLLECTIONS, Warehouse, build_mart, stage_documents, stage_log, stage_rest, without_staged_undated
 from tessera.sources import sinks
 
 
@@ -111,12 +111,12 @@ def apply_pending(wh: Warehouse, delivery_mode: str = "replace") -> bool:
             upsert_dimension(wh, "dim_delivery", star.dim_delivery(deliveries), "delivery_id")
 
         # Time rows for new order timestamps, numbered after the existing ones.
-        times = _others(wh, "dim_time", key)
-        new_times = star.dim_time(deliveries) if times is None else star.dim_time_append(times, deliveries)
-        append_star_rows(new_times, wh.path("dds", "dim_time"), key)
+        append_star_rows(star.order_times(deliveries, _others(wh, "time_marks", key)), wh.path("dds", "time_marks"), key)
+        new = spark.read.parquet(wh.path("dds", "time_marks")).where((F.col(sinks.BATCH_PARTITION) == key) & F.col("in_range"))
+        append_star_rows(new.drop("in_range", sinks.BATCH_PARTITION), wh.path("dds", "dim_time"), key)
 
     # Facts: every delivery not yet a fact, matched to any known order version.
-    if not wh.exists("dds", "dim_time") or not ({"api_delivery", "mongo_orders"} & set(pend)):
+    if not wh.exists("dds", "time_marks") or not ({"api_delivery", "mongo_orders"} & set(pend)):
         wh.mark_processed(pend)
         return True
     all_orders = newest(wh.staged("mongo_orders"))
@@ -129,7 +129,7 @@ def apply_pending(wh: Warehouse, delivery_mode: str = "replace") -> bool:
     if facts is not None:
         start = facts.agg(F.max("id")).first()[0] or 0
         candidates = candidates.join(facts.select("delivery_id"), "delivery_id", "left_anti")
-    times = wh.read("dds", "dim_time")
+    times = wh.read("dds", "time_marks")
     append_star_rows(star.fact_rows(candidates, all_orders, times, start=start), wh.path("dds", "fact_table"), key)
 
     wh.mark_processed(pend)
@@ -161,12 +161,12 @@ def incremental_load(wh: Warehouse, sources: dict[str, DataFrame], load_ts, year
     up_to = lambda time, mark: F.lit(True) if mark is None else time <= F.lit(mark).cast("timestamp_ntz")
     stage_rest(wh, sources["delivery"], sources["courier"], load_ts, keep_equal=True)
     stage_log(wh, sources["change_log"].where(up_to(F.col("time"), new_log_mark)), load_ts, log_mark)
-    # A document without an update time cannot be placed against the mark, so it counts as changed.
+    # A document without an update time cannot be placed against the mark: it counts as changed unless it is staged as it is.
     changed = {
-        name: sources[table].where(
+        name: without_staged_undated(wh, name, sources[table].where(
             (bdate("update_time") > F.lit(doc_mark).cast("timestamp_ntz")) & up_to(bdate("update_time"), new_doc_mark)
             | bdate("update_time").isNull()
-        )
+        ), load_ts)
         for name, table in COLLECTIONS.items()
     }
     stage_documents(wh, changed, load_ts, replace=False)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,32 +186,65 @@ def csv_staging_load(spark: SparkSession, folder: str, target: str | None = None
     return spark.read.parquet(f"{root}/stg/chats")
 
 
+# Vault tables by the name of the job that defines each.
+VAULT_TABLES = {
+    "hub_people": "h_people", "hub_groups": "h_groups", "hub_messages": "h_chats",
+    "sat_person": "s_person_info", "sat_group": "s_group_info", "sat_message": "s_chat_info",
+    "link_group_message": "L_groups", "link_group_owner": "L_chat_owners", "link_person_message": "L_person_chat",
+}
+
+
+def _vault_rows(spark: SparkSession, folder: str, load_ts, root: str) -> dict[str, DataFrame]:
+    """Rows of the nine vault tables that a delivery of the three files defines, by way of typed staging."""
+    csv_staging_load(spark, folder, target=root)
+    staged = {name: spark.read.parquet(f"{root}/stg/{name}") for name in ("people", "chat_groups", "chats")}
+    source = {"hub_people": "people", "sat_person": "people", "hub_groups": "chat_groups", "sat_group": "chat_groups", "link_group_owner": "chat_groups"}
+    return {table: getattr(vault, job)(staged[source.get(job, "chats")], load_ts) for job, table in VAULT_TABLES.items()}
+
+
 def messenger_vault_load(spark: SparkSession, folder: str, load_ts=defaults.LOAD_TS, as_of=defaults.AS_OF,
                          target: str | None = None) -> DataFrame:
     """CSV exports to typed staging, the nine vault tables, and the age mart (returned)."""
     root = target or sinks.new_run_dir(spark, "vault")
-    csv_staging_load(spark, folder, target=root)
-    people = spark.read.parquet(f"{root}/stg/people")
-    groups = spark.read.parquet(f"{root}/stg/chat_groups")
-    chats = spark.read.parquet(f"{root}/stg/chats")
-    tables = {
-        "h_people": vault.hub_people(people, load_ts),
-        "h_groups": vault.hub_groups(groups, load_ts),
-        "h_chats": vault.hub_messages(chats, load_ts),
-        "s_person_info": vault.sat_person(people, load_ts),
-        "s_group_info": vault.sat_group(groups, load_ts),
-        "s_chat_info": vault.sat_message(chats, load_ts),
-        "L_groups": vault.link_group_message(chats, load_ts),
-        "L_chat_owners": vault.link_group_owner(groups, load_ts),
-        "L_person_chat": vault.link_person_message(chats, load_ts),
-    }
-    sinks.run_concurrently((lambda df=df, n=name: sinks.overwrite(df, f"{root}/dds/{n}")) for name, df in tables.items())
+    tables = _vault_rows(spark, folder, load_ts, root)
+    sinks.run_concurrently((lambda df=df, n=name: sinks.overwrite_batches(df, f"{root}/dds/{n}", "load_date")) for name, df in tables.items())
     dds = {name: spark.read.parquet(f"{root}/dds/{name}") for name in tables}
     mart = vault_age_mart(dds, as_of)
     sinks.overwrite(mart, f"{root}/cdm/user_age_groups")
     return spark.read.parquet(f"{root}/cdm/user_age_groups").orderBy("age_group")
 
 
+def messenger_vault_delivery(spark: SparkSession, folder: str, target: str, load_ts) -> DataFrame:
+    """Add a later delivery of the messenger files to the vault under ``target``; rows already there stay as they are.
+
+    A hub takes keys it does not hold, a satellite or link rows that differ
+    from all it holds. What is new goes into one partition per load, which a
+    repeated load replaces. Returns ``table_name, row_count, new_rows``.
+    """
+    batch = load_ts.strftime("%Y%m%dT%H%M%S%f")
+    tables = _vault_rows(spark, folder, load_ts, target)
+
+    def add(job: str, table: str) -> None:
+        rows, path = tables[table], f"{target}/dds/{table}"
+        content = rows.columns[1:-2] if not job.startswith("hub") else []
+        marked = lambda df: df.withColumn("_mark", F.xxhash64(F.lit(0), *content))
+        held = marked(spark.read.parquet(path).where(F.col(sinks.BATCH_PARTITION) != batch)).select(rows.columns[0], "_mark")
+        sinks.append_batch(marked(rows).join(held, [rows.columns[0], "_mark"], "left_anti").select(*rows.columns), path, "load_date")
+
+    sinks.run_concurrently((lambda j=job, t=table: add(j, t)) for job, table in VAULT_TABLES.items())
+    counts = [spark.read.parquet(f"{target}/dds/{table}").agg(
+        F.lit(job).alias("table_name"), F.count("*").alias("row_count"), F.count_if(F.col(sinks.BATCH_PARTITION) == batch).alias("new_rows"))
+        for job, table in VAULT_TABLES.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def messages_from_vault(spark: SparkSession, folder: str, load_ts=defaults.LOAD_TS, target: str | None = None) -> DataFrame:
+    """Readable archive of every message: author, recipient, group and group owner by name, from the vault tables alone."""
+    root = target or sinks.new_run_dir(spark, "archive")
+    messenger_vault_load(spark, folder, load_ts, target=root)
+    return vault.message_archive({job: spark.read.parquet(f"{root}/dds/{table}") for job, table in VAULT_TABLES.items()})
+
+
 def vault_age_mart(dds: dict[str, DataFrame], as_of, k: int = 5) -> DataFrame:
     """The age mart over vault tables: busiest groups by linked messages, their senders, their ages."""
     counts = dds["L_groups"].groupBy("hk_group_id").agg(F.countDistinct("hk_msg_id").alias("message_count"))
@@ -225,6 +259,14 @@ def vault_age_mart(dds: dict[str, DataFrame], as_of, k: int = 5) -> DataFrame:
 # DuckDB SQL over the input tables (registered as views under their names)
 # stating what the jobs above return with their default parameters.
 
+MESSAGES_FROM_VAULT_SQL = """
+    WITH m AS (SELECT DISTINCT msg_id, msg_time, msg_from, msg_to, msg_group_id, text_message FROM chats)
+    SELECT m.msg_id, TRY_CAST(left(m.msg_time, 26) AS TIMESTAMP) AS msg_time, m.msg_from AS author_id, a.name AS author_name,
+      m.msg_to AS recipient_id, r.name AS recipient_name, g.id AS group_id, g.group_name AS group_title, o.name AS owner_name,
+      m.text_message AS text
+    FROM m LEFT JOIN people a ON a.id = m.msg_from LEFT JOIN people r ON r.id = m.msg_to
+    LEFT JOIN chat_groups g ON g.id = m.msg_group_id LEFT JOIN people o ON o.id = g.owner_id"""
+
 RELATIONAL_SNAPSHOT_STAGING_SQL = """
     SELECT payment_id::VARCHAR AS payment_id, client_id::VARCHAR AS client_id, dish_id::VARCHAR AS dish_id,
       dish_amount::VARCHAR AS dish_amount, order_id::VARCHAR AS order_id, order_time, order_sum::VARCHAR AS order_sum,

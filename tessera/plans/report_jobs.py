@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.functions.text import read_timestamp
 from tessera.operators import changes, marts, sales
 from tessera.plans.delivery_jobs import DELIVERY_DETAIL_SQL
 from tessera.sources import sinks
@@ -34,6 +35,18 @@ def courier_income_by_restaurant(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "courier"), read_table(spark, folder, "restaurant_docs"))
 
 
+def client_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """How many clients of each first-order month come back in later months, and what they spend."""
+    return sales.client_retention(read_table(spark, folder, "order_docs"))
+
+
+def courier_busy_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """When couriers are busy and how many deliveries they carry at once, to plan shifts."""
+    times = [read_timestamp("order_date_created").alias("started"), read_timestamp("delivery_time").alias("ended")]
+    rows = read_table(spark, folder, "delivery").select("delivery_id", "deliveryman_id", *times)
+    return sales.busy_periods(rows.where("deliveryman_id is not null and ended > started").dropDuplicates(["delivery_id"]))
+
+
 def reconcile_source_with_log(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keys on which the relational tables and their replayed change log disagree.
 
@@ -118,3 +131,28 @@ RECONCILE_SOURCE_WITH_LOG_SQL = _compared("payment", {
     "payment_id": "BIGINT", "client_id": "BIGINT", "dish_id": "BIGINT", "dish_amount": "INTEGER", "order_id": "BIGINT",
     "order_time": "TIMESTAMP", "order_sum": "DECIMAL(10,2)", "tips": "DECIMAL(10,2)",
 }) + " UNION ALL " + _compared("dish", {"dish_id": "BIGINT", "name": "VARCHAR", "price": "DECIMAL(10,2)"})
+
+CLIENT_RETENTION_BY_COHORT_SQL = """
+    WITH o AS (
+      SELECT client.id."$oid" AS client, date_trunc('month', epoch_ms(TRY_CAST(order_date."$date"."$numberLong" AS BIGINT)))::DATE AS month, cost
+      FROM order_docs),
+    c AS (SELECT *, min(month) OVER (PARTITION BY client) AS cohort FROM o WHERE client IS NOT NULL AND month IS NOT NULL),
+    size AS (SELECT cohort, count(DISTINCT client) AS cohort_clients FROM c GROUP BY cohort)
+    SELECT cohort, date_diff('month', cohort, month)::INTEGER AS months_later, cohort_clients, count(DISTINCT client) AS active_clients,
+      count(*) AS orders, sum(cost)::BIGINT AS revenue
+    FROM c JOIN size USING (cohort) GROUP BY ALL"""
+
+COURIER_BUSY_PERIODS_SQL = """
+    WITH d AS (
+      SELECT DISTINCT deliveryman_id AS c, delivery_id, TRY_CAST(order_date_created AS TIMESTAMP) AS s, TRY_CAST(delivery_time AS TIMESTAMP) AS e
+      FROM delivery WHERE deliveryman_id IS NOT NULL),
+    ok AS (SELECT * FROM d WHERE e > s),
+    marked AS (
+      SELECT *, coalesce(s > max(e) OVER (PARTITION BY c ORDER BY s, e, delivery_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS first
+      FROM ok),
+    numbered AS (SELECT *, sum(first::INT) OVER (PARTITION BY c ORDER BY s, e, delivery_id) AS n FROM marked),
+    step AS (SELECT c, n, s AS t, 1 AS x FROM numbered UNION ALL SELECT c, n, e, -1 FROM numbered),
+    level AS (SELECT c, n, sum(x) OVER (PARTITION BY c, n ORDER BY t, x ROWS UNBOUNDED PRECEDING) AS l FROM step),
+    peak AS (SELECT c, n, max(l)::BIGINT AS peak FROM level GROUP BY ALL)
+    SELECT c AS deliveryman_id, min(s) AS started_at, max(e) AS ended_at, count(*) AS deliveries, any_value(peak) AS peak
+    FROM numbered JOIN peak USING (c, n) GROUP BY c, n"""

@@ -6,9 +6,9 @@ A warehouse lives under one root folder::
               mongo_restaurants mongo_ordered_dish mongo_statuses mongo_menu
               api_delivery api_deliveryman
     dds/      dim_clients dim_restaurants dim_orders dim_delivery
-              dim_deliveryman dim_time fact_table
+              dim_deliveryman dim_time time_marks fact_table
     cdm/      deliveryman_income
-    meta/     watermarks ledger
+    meta/     watermarks ledger loads undated_<collection>
 
 Staging tables append one partition per load batch (``inserted_at``), REST
 tables and upserted dimensions are versioned, and the marts are overwritten.
@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.text import bdate, oid
 from tessera.operators import batches, changes, documents, marts, rest, star
 from tessera.operators.staging import stage_as_text, stamp_audit
 from tessera.operators.watermarks import WatermarkStore
@@ -197,13 +198,42 @@ def flat_collections(collections: dict[str, DataFrame], load_ts) -> dict[str, Da
     return out
 
 
+def undated(docs: DataFrame) -> DataFrame:
+    """``_key, _mark, _other_mark``: id and 128-bit fingerprint of the documents without an update time."""
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return docs.where(bdate("update_time").isNull()).select(
+        oid("_id").alias("_key"), F.xxhash64(*columns).alias("_mark"), F.xxhash64(F.lit(1), *columns).alias("_other_mark"))
+
+
+def without_staged_undated(wh: Warehouse, name: str, docs: DataFrame, load_ts) -> DataFrame:
+    """``docs`` without the undated documents that an earlier load staged in the same version.
+
+    Fingerprints written by this load itself do not count, so it can be repeated after a failure.
+    """
+    known = read_if_written(wh.spark, wh.path("meta", f"undated_{name}"))
+    if known is None:
+        return docs
+    known = known.where(F.col("inserted_at") != F.lit(load_ts).cast("timestamp_ntz")).select("_key", "_mark", "_other_mark")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    is_known = ((oid("_id") == F.col("_key")) & (F.xxhash64(*columns) == F.col("_mark"))
+                & (F.xxhash64(F.lit(1), *columns) == F.col("_other_mark")) & bdate("update_time").isNull())
+    return docs.join(known, is_known, "left_anti")
+
+
 def stage_documents(wh: Warehouse, collections: dict[str, DataFrame], load_ts, replace: bool = True) -> None:
-    """Write flat parents and child tables; a full load discards the old child tables first."""
+    """Write flat parents and child tables; a full load discards the old child tables first.
+
+    Fingerprints of undated documents follow once these are written, so that later loads can leave them out.
+    """
     write = sinks.overwrite_batches if replace else sinks.append_batch
     sinks.run_concurrently(
         (lambda df=df, table=table: write(df, wh.path("staging", table)))
         for table, df in flat_collections(collections, load_ts).items()
     )
+    sinks.run_concurrently(
+        (lambda name=name, docs=docs: write(stamp_audit(undated(docs), load_ts), wh.path("meta", f"undated_{name}")))
+        for name, docs in collections.items()
+    )
 
 
 def _fingerprint(df: DataFrame) -> tuple:
@@ -253,14 +283,16 @@ def build_star(wh: Warehouse) -> None:
     key = "full"
 
     def write_times():
-        times = star.dim_time(delivery)
-        sinks.overwrite(times.withColumn(sinks.BATCH_PARTITION, F.lit(key)), wh.path("dds", "dim_time"), [sinks.BATCH_PARTITION])
+        times = star.order_times(delivery)
+        sinks.overwrite(times.withColumn(sinks.BATCH_PARTITION, F.lit(key)), wh.path("dds", "time_marks"), [sinks.BATCH_PARTITION])
+        in_range = wh.spark.read.parquet(wh.path("dds", "time_marks")).where("in_range").drop("in_range")
+        sinks.overwrite(in_range, wh.path("dds", "dim_time"), [sinks.BATCH_PARTITION])
 
     sinks.run_concurrently(
         [(lambda t=t, df=df: wh.write_version(df, "dds", t)) for t, df in dims.items()]
         + [write_times]
     )
-    facts = star.fact_rows(delivery, orders, wh.read("dds", "dim_time"))
+    facts = star.fact_rows(delivery, orders, wh.read("dds", "time_marks"))
     sinks.overwrite(facts.withColumn(sinks.BATCH_PARTITION, F.lit(key)), wh.path("dds", "fact_table"), [sinks.BATCH_PARTITION])
     wh.mark_processed({t: wh.staged(t) for t in STAR_INPUTS})
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,6 +11,7 @@ from pyspark.sql import types as T
 from tessera.sources.tables import read_if_written
 from tessera.operators import changes, documents, marts, vault
 from tessera.functions.text import read_timestamp
+from tessera.operators.watermarks import DOCUMENT_FLOOR, DOCUMENT_SOURCE, WatermarkStore, loaded_document_watermark
 
 BATCH = "batch_id"
 
@@ -85,6 +88,35 @@ def stage_order_documents(spark: SparkSession, source: str, schema: T.StructType
     _run(_source(spark, source, schema, max_files), checkpoint, handle, "order_document_staging")
 
 
+def stage_collection(spark: SparkSession, name: str, source: str, schema: T.StructType, checkpoint: str, target: str,
+                     marks: WatermarkStore, max_files: int | None = None) -> None:
+    """Stage each new document of collection ``name`` with its child rows, then advance the document mark.
+
+    A batch's mark is committed after its rows, and only forwards: a batch that
+    fails leaves it as it was, a replayed one replaces its own rows.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        _write_batch(documents.flatten_documents(batch), f"{target}/{name}", batch_id)
+        for field, explode in documents.CHILD_TABLES[name].items():
+            _write_batch(explode(batch), f"{target}/{name}_{field}", batch_id)
+        marks.advance(DOCUMENT_SOURCE, loaded_document_watermark(batch))
+        batch.unpersist()
+
+    _run(_source(spark, source, schema, max_files), checkpoint, handle, f"{name}_staging")
+
+
+def streamed_documents(spark: SparkSession, target: str, marks: WatermarkStore) -> DataFrame:
+    """``source, watermark, documents``: the current mark, at least its floor, and the documents staged by :func:`stage_collection`."""
+    staged = [read_if_written(spark, f"{target}/{name}") for name in documents.CHILD_TABLES]
+    ids = [df.select(F.lit(k).alias("k"), "_id") for k, df in enumerate(staged) if df is not None]
+    count = F.count_distinct("k", "_id").alias("documents")
+    rows = reduce(DataFrame.unionByName, ids) if ids else spark.createDataFrame([], "k int, _id string")
+    mark = max(marks.get(DOCUMENT_SOURCE) or DOCUMENT_FLOOR, DOCUMENT_FLOOR)
+    return rows.agg(count).select(F.lit(DOCUMENT_SOURCE).alias("source"), F.lit(mark).cast("timestamp_ntz").alias("watermark"), "documents")
+
+
 def typed_chat_stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None) -> DataFrame:
     raw = _source(spark, source, schema, max_files)
     return raw.select(

@@ -74,6 +74,10 @@ CASES = [
     (r.payments_by_client_category, r.PAYMENTS_BY_CLIENT_CATEGORY_SQL),
     (r.courier_income_by_restaurant, r.COURIER_INCOME_BY_RESTAURANT_SQL),
     (r.reconcile_source_with_log, r.RECONCILE_SOURCE_WITH_LOG_SQL),
+    (r.client_retention_by_cohort, r.CLIENT_RETENTION_BY_COHORT_SQL),
+    (r.courier_busy_periods, r.COURIER_BUSY_PERIODS_SQL),
+    (c.relational_history_with_deletes, c.RELATIONAL_HISTORY_WITH_DELETES_SQL),
+    (ld.messages_from_vault, ld.MESSAGES_FROM_VAULT_SQL),
     (ld.relational_snapshot_staging, ld.RELATIONAL_SNAPSHOT_STAGING_SQL),
 ]
 
