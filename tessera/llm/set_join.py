@@ -33,7 +33,8 @@ from tessera.llm.groups import whole_groups
 from tessera.llm.store import Workspace, keep_ids
 from tessera.llm.words import distinct_by_text, mix, shingles_of, text_chunks, words_of
 
-BITS = 512
+BITS = 2048
+FOLDS = 4
 SKETCH_BITS = 20
 SKETCH_BLOCK = 1 << 14
 LARGEST_LIGHT = 24
@@ -240,9 +241,12 @@ def _verified(work: Workspace, documents: DataFrame, classes: DataFrame, pairs:
     return both.where(100 * shared >= percent * (F.size("a") + F.size("b") - shared)).select("u", "v")
 
 
-def _can_link(bits_a: np.ndarray, bits_b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
+def _differing(bits_a: np.ndarray, bits_b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bits_a ^ bits_b).sum(axis=-1, dtype=np.int64)
+
+
+def _can_link(differing: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
     """Whether sizes and bitmaps leave room for the similarity: two sets differ in at least as many elements as bits."""
-    differing = np.bitwise_count(bits_a ^ bits_b).sum(axis=-1, dtype=np.int64)
     overlap = (n_a + n_b - differing) // 2
     return (100 * np.minimum(overlap, np.minimum(n_a, n_b)) >= percent * (n_a + n_b - np.minimum(overlap, np.minimum(n_a, n_b))))
 
@@ -268,7 +272,7 @@ def _pivot_pairs(members: DataFrame, lists: DataFrame, percent: int) -> DataFram
     def keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             if len(f):
-                ok = _can_link(_words(f["bits_u"]), _words(f["bits_v"]), f["n_u"].to_numpy(), f["n_v"].to_numpy(), percent)
+                ok = _can_link(_differing(_words(f["bits_u"]), _words(f["bits_v"])), f["n_u"].to_numpy(), f["n_v"].to_numpy(), percent)
                 yield f.loc[ok, ["u", "v"]]
 
     return pairs.join(side("u"), "u").join(side("v"), "v").mapInPandas(keep, "u bigint, v bigint")
@@ -291,6 +295,8 @@ def _remaining_pairs(members: DataFrame, lists: DataFrame, labels: DataFrame, pe
         """Each row with the rows after it in its group, for all groups at once: first the next rows, then those after them."""
         own, ids, n, part, first = (f[c].to_numpy() for c in ("own", "doc_id", "n_shingles", "component", "indexed"))
         bits, across = _words(f["bits"]), (f["i"] != f["j"]).to_numpy()
+        # Folded bitmaps are the bitmaps of fewer bits: a quicker first test.
+        folded = np.bitwise_or.reduce(bits.reshape(len(f), FOLDS, -1), axis=1)
         a, step, found = np.flatnonzero(np.arange(len(f)) + 1 < ends), 1, [np.zeros((0, 2), np.int64)]
         while len(a):
             b = a + step
@@ -300,7 +306,9 @@ def _remaining_pairs(members: DataFrame, lists: DataFrame, labels: DataFrame, pe
             fits &= ~across[a] | (own[a] != own[b])
             if fits.any():
                 u, v = a[fits], b[fits]
-                near = _can_link(bits[u], bits[v], n[u], n[v], percent)
+                near = _can_link(_differing(folded[u], folded[v]), n[u], n[v], percent)
+                u, v = u[near], v[near]
+                near = _can_link(_differing(bits[u], bits[v]), n[u], n[v], percent)
                 found.append(np.sort(np.stack([ids[u[near]], ids[v[near]]], 1), 1))
             step += 1
             a = a[a + step < ends[a]]
