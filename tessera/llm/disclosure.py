@@ -115,12 +115,14 @@ def revealing_words(work: Workspace, documents: DataFrame, contexts: DataFrame)
     pairs = work.save(near.join(entities.select("entity", "n_entity"), "entity").select(
         "entity", "n_entity", "texts", F.explode("c.words").alias("word")).groupBy("entity", "word").agg(
         F.first("n_entity").alias("n_entity"), F.sum("texts").alias("n_both"), F.count("*").alias("contexts")).where(f"contexts >= {LEAST_CONTEXTS}"))
+    n = F.lit(float(documents.count()))
+    disclosure = lambda n_word: F.log(F.least("n_both", "n_entity") * n / (F.col("n_entity") * F.col(n_word))) / F.log(n / F.col("n_entity"))
+    # A word is in at least as many texts as it is in near any entity, which already rules out the common ones.
+    seen = near.select("c.doc_id", F.explode("c.words").alias("word")).groupBy("word").agg(F.count_distinct("doc_id").alias("least"))
+    pairs = work.save(pairs.join(seen, "word").where(disclosure("least") >= GENERALISE))
     candidates = work.save(pairs.select("word").distinct())
     counts = keep_ids(_distinct_words(documents), candidates, "word").groupBy("word").agg(F.count("*").alias("n_word"))
-    n = F.lit(float(documents.count()))
-    shared = F.least("n_both", "n_word", "n_entity")
-    disclosure = F.log(shared * n / (F.col("n_entity") * F.col("n_word"))) / F.log(n / F.col("n_entity"))
-    return work.save(pairs.join(counts, "word").withColumn("disclosure", disclosure).where(f"disclosure >= {GENERALISE}")
+    return work.save(pairs.join(counts, "word").withColumn("disclosure", F.least(disclosure("n_word"), F.lit(1.0))).where(f"disclosure >= {GENERALISE}")
                      .groupBy("word").agg(F.max("disclosure").alias("disclosure")))
 
 
