@@ -122,8 +122,8 @@ def test_copies_and_short_runs_of_lines_leave_nothing_behind(spark):
 
 def test_leaks_equal_those_of_all_pairs(spark):
     rng = random.Random(8)
-    items = [None, "", "too short", *(" ".join(words(rng, rng.randint(5, 60))) for _ in range(25))]
-    held = [None, "", "few words"]
+    items = [None, "", "too short", "One", "a, b; c d", *(" ".join(words(rng, rng.randint(5, 60))) for _ in range(25))]
+    held = [None, "", "few words", "far too short", "one", "one a b c d", "a b c", "too, SHORT"]
     for _ in range(60):
         inner = (rng.choice(items) or "").upper().split()
         for _ in range(rng.randint(0, 3)):
@@ -131,14 +131,27 @@ def test_leaks_equal_those_of_all_pairs(spark):
                 inner[rng.randrange(len(inner))] = "changed"
         held.append(" ".join(words(rng, 40)) + ", " + "; ".join(inner) + ". " + " ".join(words(rng, 40)))
 
-    def runs(text):
-        found = re.findall(r"[^\W_]+", (text or "").lower())
-        return {tuple(found[i : i + 5]) for i in range(len(found) - 4)}
+    def split(text):
+        return re.findall(r"[^\W_]+", (text or "").lower())
 
-    expected = {(d, i) for d, t in enumerate(held) for i, x in enumerate(items) if runs(x) and 5 * len(runs(x) & runs(t)) >= 4 * len(runs(x))}
-    got = contamination.find_leaks(spark.createDataFrame(list(enumerate(held)), "doc_id long, text string"),
-                                   spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    def runs(text, width):
+        found = split(text)
+        return {tuple(found[i : i + width]) for i in range(len(found) - width + 1)} if width else set()
+
+    def leaked(text, item):
+        width = min(5, len(split(item)))
+        return width and 5 * len(runs(item, width) & runs(text, width)) >= 4 * len(runs(item, width))
+
+    expected = {(d, i) for d, t in enumerate(held) for i, x in enumerate(items) if leaked(t, x)}
+    docs = spark.createDataFrame(list(enumerate(held)), "doc_id long, text string")
+    tests = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = contamination.find_leaks(docs, tests)
     assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == expected and expected
+    assert {i for _, i in expected} >= {2, 3, 4}
+    long = {i for i, x in enumerate(items) if len(split(x)) >= 5}
+    kept = contamination.remove_leaked(docs.withColumn("item_id", docs.doc_id), tests)
+    assert {r["doc_id"] for r in kept.collect()} == set(range(len(held))) - {d for d, i in expected if i in long}
+    assert contamination.find_leaks(docs, tests.where("item_id < 2")).count() == 0
 
 
 def test_shared_passages_are_found_and_others_left_alone(spark):
