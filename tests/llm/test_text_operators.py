@@ -180,6 +180,17 @@ def test_each_of_several_passages_in_the_same_documents_is_found(spark):
     assert rows == {(0, 30, 60), (0, 180, 80), (1, 30, 60), (1, 180, 82)}
 
 
+def test_alignments_of_texts_that_repeat_themselves_add_few_stretches():
+    """Sixty repeats align in over a hundred ways; each side needs to be covered only once."""
+    rng = np.random.default_rng(4)
+    period, own = rng.integers(0, 10**6, 50), lambda: rng.integers(10**6, 10**9, 200)
+    a, b = np.r_[own(), np.tile(period, 60)], np.r_[np.tile(period, 60), own()]
+    shifts = 200 + 50 * np.arange(-58, 59)
+    starts, ends = np.maximum(200, shifts), np.minimum(3200, 3000 + shifts)
+    found = passages.aligned_stretches(a, b, starts, ends, shifts, 46, 80)
+    assert len(found) <= 2 and max(s[1] for s in found) == max(s[3] for s in found) == 3000
+
+
 def test_languages_are_told_apart_and_texts_without_letters_rejected(spark, documents):
     rng = random.Random(4)
     make = lambda parts: " ".join("".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(rng.randint(3, 60)))
