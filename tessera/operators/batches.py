@@ -50,3 +50,7 @@ class BatchLedger:
             rows = r if rows is None else rows.unionByName(r)
         if rows is not None:
             rows.write.mode("append").parquet(self.path)
+
+    def add(self, batches: list[tuple]) -> None:
+        """Record ``(table, load time)`` pairs as processed."""
+        self.spark.createDataFrame(batches, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)

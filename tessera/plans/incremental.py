@@ -29,13 +29,8 @@ def _latest_by_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
 
 
 def upsert_dimension(wh: Warehouse, table: str, pending_rows: DataFrame, key: str) -> None:
-    """Replace rows of dimension ``table`` by pending rows with the same key, append new keys."""
-    cols = pending_rows.columns
-    new = latest = pending_rows.dropDuplicates([key])
-    if sinks.current_location(wh.spark, wh.path("dds", table)) is not None:
-        # Only the few pending rows are ranked; the dimension loses the keys they replace.
-        new = wh.read_version("dds", table).select(*cols).join(latest.select(key), key, "left_anti").select(*cols).unionByName(latest)
-    wh.write_version(new, "dds", table)
+    """Replace rows of dimension ``table`` by pending rows with the same key, append new keys; only pending rows are written."""
+    wh.upsert(pending_rows.dropDuplicates([key]), "dds", table, key)
 
 
 def replace_dimension(wh: Warehouse, table: str, pending_rows: DataFrame) -> bool:
@@ -49,19 +44,13 @@ def replace_dimension(wh: Warehouse, table: str, pending_rows: DataFrame) -> boo
 STAR_STAGING = ("mongo_clients", "mongo_restaurants", "mongo_orders", "api_delivery", "api_deliveryman")
 
 
-def pending_summary(wh: Warehouse) -> dict[str, tuple]:
-    """Per staging table: unprocessed rows and the oldest and newest pending load time, in one job."""
-    rows = None
-    for t in STAR_STAGING:
-        r = batches.pending(wh.staged(t)).select(F.lit(t).alias("table_name"), "inserted_at")
-        rows = r if rows is None else rows.unionByName(r)
-    found = {
-        r["table_name"]: (r["n"], r["oldest"], r["newest"])
-        for r in rows.groupBy("table_name")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("inserted_at").alias("oldest"), F.max("inserted_at").alias("newest"))
-        .collect()
-    }
-    return {t: found.get(t, (0, None, None)) for t in STAR_STAGING}
+def pending_batches(wh: Warehouse) -> dict[str, list]:
+    """Load times of the unprocessed batches of each staging table that has any, in one job."""
+    rows = reduce(DataFrame.unionByName, [batches.pending(wh.staged(t)).select(F.lit(t).alias("table_name"), "inserted_at") for t in STAR_STAGING])
+    found: dict[str, list] = {}
+    for r in rows.distinct().collect():
+        found.setdefault(r["table_name"], []).append(r["inserted_at"])
+    return found
 
 
 def _batch_key(newest) -> str:
@@ -77,62 +66,81 @@ def _others(wh: Warehouse, table: str, key: str) -> DataFrame | None:
     return df.where(F.col(sinks.BATCH_PARTITION) != key).drop(sinks.BATCH_PARTITION)
 
 
-def apply_pending(wh: Warehouse, delivery_mode: str = "replace") -> bool:
+def apply_pending(wh: Warehouse, delivery_mode: str = "replace", pending: dict[str, list] | None = None) -> bool:
     """Apply all pending staging batches to the star; returns whether anything was pending.
 
     ``delivery_mode='replace'`` treats pending delivery rows as a new full
     snapshot (REST); ``'append'`` upserts them into the delivery dimension.
     Time rows and facts are appended into a partition named after the step's
     newest batch; a repeated step replaces that partition and ignores it when
-    looking for rows already present.
+    looking for rows already present. ``pending`` are the result of
+    :func:`pending_batches`, where the caller has it.
     """
-    spark = wh.spark
-    summary = pending_summary(wh)
-    if not any(n for n, _, _ in summary.values()):
+    pending = pending_batches(wh) if pending is None else pending
+    if not pending:
         return False
-    pend = {t: batches.pending(wh.staged(t)) for t in STAR_STAGING if summary[t][0]}
-    key = _batch_key(max(v[2] for v in summary.values() if v[0]))
+    pend = {t: batches.pending(wh.staged(t)) for t in pending}
+    key = _batch_key(max(t for times in pending.values() for t in times))
+    deliveries = pend.get("api_delivery")
 
     def newest(df: DataFrame) -> DataFrame:
         return _latest_by_key(df.withColumn("_t", F.col("update_time")), "_id", ["_t", "inserted_at"]).drop("_t")
 
-    builders = {"dim_clients": star.dim_clients, "dim_restaurants": star.dim_restaurants, "dim_orders": star.dim_orders}
-    for table, staging, dim_key in (("dim_clients", "mongo_clients", "client_id"), ("dim_restaurants", "mongo_restaurants", "restaurant_id"), ("dim_orders", "mongo_orders", "order_id")):
-        if staging in pend:
-            upsert_dimension(wh, table, builders[table](newest(pend[staging])), dim_key)
-
+    steps = [
+        lambda table=table, build=build, staging=staging, dim_key=dim_key: upsert_dimension(wh, table, build(newest(pend[staging])), dim_key)
+        for table, build, staging, dim_key in (
+            ("dim_clients", star.dim_clients, "mongo_clients", "client_id"),
+            ("dim_restaurants", star.dim_restaurants, "mongo_restaurants", "restaurant_id"),
+            ("dim_orders", star.dim_orders, "mongo_orders", "order_id"))
+        if staging in pend]
     if "api_deliveryman" in pend:
-        wh.write_version(star.dim_deliveryman(pend["api_deliveryman"]), "dds", "dim_deliveryman")
-    deliveries = pend.get("api_delivery")
-    if deliveries is not None:
-        if delivery_mode == "replace":
-            wh.write_version(star.dim_delivery(deliveries), "dds", "dim_delivery")
-        else:
-            upsert_dimension(wh, "dim_delivery", star.dim_delivery(deliveries), "delivery_id")
-
-        # Time rows for new order timestamps, numbered after the existing ones.
-        append_star_rows(star.order_times(deliveries, _others(wh, "time_marks", key)), wh.path("dds", "time_marks"), key)
-        new = spark.read.parquet(wh.path("dds", "time_marks")).where((F.col(sinks.BATCH_PARTITION) == key) & F.col("in_range"))
+        steps.append(lambda: wh.write_version(star.dim_deliveryman(pend["api_deliveryman"]), "dds", "dim_deliveryman"))
+    if deliveries is not None and delivery_mode == "replace":
+        steps.append(lambda: wh.write_version(star.dim_delivery(deliveries), "dds", "dim_delivery"))
+    elif deliveries is not None:
+        steps.append(lambda: upsert_dimension(wh, "dim_delivery", star.dim_delivery(deliveries), "delivery_id"))
+
+    def add_dim_time() -> None:
+        new = wh.spark.read.parquet(wh.path("dds", "time_marks")).where((F.col(sinks.BATCH_PARTITION) == key) & F.col("in_range"))
         append_star_rows(new.drop("in_range", sinks.BATCH_PARTITION), wh.path("dds", "dim_time"), key)
 
-    # Facts: every delivery not yet a fact, matched to any known order version.
-    if not wh.exists("dds", "time_marks") or not ({"api_delivery", "mongo_orders"} & set(pend)):
-        wh.mark_processed(pend)
-        return True
-    all_orders = newest(wh.staged("mongo_orders"))
-    if delivery_mode == "append":
-        candidates = wh.staged("api_delivery")
-    else:
-        candidates = deliveries if deliveries is not None else wh.staged("api_delivery")
-    facts = _others(wh, "fact_table", key)
-    start = 0
-    if facts is not None:
-        start = facts.agg(F.max("id")).first()[0] or 0
-        candidates = candidates.join(facts.select("delivery_id"), "delivery_id", "left_anti")
-    times = wh.read("dds", "time_marks")
-    append_star_rows(star.fact_rows(candidates, all_orders, times, start=start), wh.path("dds", "fact_table"), key)
-
-    wh.mark_processed(pend)
+    def add_facts() -> None:
+        """Every delivery not yet a fact, matched to any known order version."""
+        orders = wh.staged("mongo_orders").select("_id", "client", "restaurant", "update_time", "inserted_at")
+        if delivery_mode == "append":
+            # Earlier deliveries that are no facts yet waited for their order, so only a pending order can complete them.
+            candidates = wh.staged("api_delivery")
+            if "mongo_orders" in pend:
+                waited = candidates.where("flag").join(pend["mongo_orders"].select(F.col("_id").alias("order_id")), "order_id", "left_semi")
+                candidates = waited.select(*candidates.columns) if deliveries is None else waited.select(*candidates.columns).unionByName(deliveries)
+            else:
+                candidates = deliveries
+        else:
+            candidates = deliveries if deliveries is not None else wh.staged("api_delivery")
+        facts, start = _others(wh, "fact_table", key), 0
+        if facts is not None:
+            start = facts.agg(F.max("id")).first()[0] or 0
+            candidates = candidates.join(facts.select("delivery_id"), "delivery_id", "left_anti")
+        # Written first, the candidates have a known size: while they are few, the orders are searched for theirs without a shuffle.
+        scratch = sinks.new_run_dir(wh.spark, "fact_candidates")
+        candidates.select("delivery_id", "order_id", "deliveryman_id", "order_date_created").write.parquet(scratch)
+        candidates = wh.spark.read.parquet(scratch)
+        wanted = orders.join(candidates.select(F.col("order_id").alias("_id")), "_id", "left_semi")
+        append_star_rows(star.fact_rows(candidates, newest(wanted), wh.read("dds", "time_marks"), start=start), wh.path("dds", "fact_table"), key)
+
+    def add_times_and_facts() -> None:
+        """Time rows for new order timestamps, numbered after the existing ones; then the rows that refer to them."""
+        after = []
+        if deliveries is not None:
+            append_star_rows(star.order_times(deliveries, _others(wh, "time_marks", key)), wh.path("dds", "time_marks"), key)
+            after.append(add_dim_time)
+        if (deliveries is not None or "mongo_orders" in pend) and wh.exists("dds", "time_marks"):
+            after.append(add_facts)
+        sinks.run_concurrently(after)
+
+    # The longest chain of steps goes first; the others run beside it.
+    sinks.run_concurrently([add_times_and_facts, *steps])
+    wh.mark_batches(pending)
     return True
 
 
@@ -193,14 +201,11 @@ def catch_up(wh: Warehouse, delivery_mode: str = "append") -> int:
     batches up to its time, so no batch is stranded behind a newer one. A
     last check confirms nothing is left pending.
     """
-    times = None
-    for table in STAR_STAGING:
-        t = batches.pending(wh.staged(table)).select("inserted_at")
-        times = t if times is None else times.unionByName(t)
-    pending_times = [r[0] for r in times.distinct().orderBy("inserted_at").collect()]
+    pending = pending_batches(wh)
     passes = 0
-    for inserted_at in pending_times:
-        apply_pending(wh.up_to(inserted_at), delivery_mode)
+    for inserted_at in sorted({t for times in pending.values() for t in times}):
+        due = {table: [inserted_at] for table, times in pending.items() if inserted_at in times}
+        apply_pending(wh.up_to(inserted_at), delivery_mode, due)
         passes += 1
     if apply_pending(wh, delivery_mode):
         passes += 1

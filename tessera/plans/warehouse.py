@@ -18,7 +18,7 @@ be repeated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import bdate, oid
@@ -52,7 +52,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.until = until
-        self._versions: dict[str, str] = {}
+        self._versions: dict[str, list[Row]] = {}
         self._processed: dict[str, dict] = {}
         self.watermarks = WatermarkStore(spark, f"{self.root}/meta/watermarks")
         self.ledger = batches.BatchLedger(spark, f"{self.root}/meta/ledger")
@@ -64,28 +64,48 @@ class Warehouse:
         df = self.spark.read.parquet(self.path(layer, table))
         return df.drop(sinks.BATCH_PARTITION) if sinks.BATCH_PARTITION in df.columns else df
 
-    def read_version(self, layer: str, table: str) -> DataFrame:
-        """The current version of a versioned table; pointers this object switched are remembered."""
+    def parts(self, layer: str, table: str) -> list[Row]:
+        """Folders of a versioned table, see :func:`sinks.current_parts`; those this object wrote or read are remembered."""
         path = self.path(layer, table)
-        if path in self._versions:
-            return self.spark.read.parquet(self._versions[path])
-        location = sinks.current_location(self.spark, path)
-        if location is None:
-            raise FileNotFoundError(f"no version of {path} has been written")
-        self._versions[path] = location
-        return self.spark.read.parquet(location)
+        if path not in self._versions:
+            found = sinks.current_parts(self.spark, path)
+            if not found:
+                return []
+            self._versions[path] = found
+        return self._versions[path]
+
+    def read_version(self, layer: str, table: str) -> DataFrame:
+        """The current version of a versioned table, with the rows upserted into it since."""
+        parts = self.parts(layer, table)
+        if not parts:
+            raise FileNotFoundError(f"no version of {self.path(layer, table)} has been written")
+        return sinks.read_parts(self.spark, parts)
 
     def write_version(self, df: DataFrame, layer: str, table: str, switch: bool = True) -> str:
         path = self.path(layer, table)
         version = sinks.write_version(self.spark, df, path, switch=switch)
         if switch:
-            self._versions[path] = version
+            self._versions.pop(path, None)
         return version
 
     def switch_version(self, layer: str, table: str, version: str) -> None:
         path = self.path(layer, table)
         sinks.switch_version(self.spark, path, version)
-        self._versions[path] = version
+        self._versions.pop(path, None)
+
+    def upsert(self, rows: DataFrame, layer: str, table: str, key: str) -> None:
+        """Put ``rows``, unique on ``key``, in place of the table's rows of equal key; only they are written.
+
+        From time to time the table is written whole, so that readers never merge many small parts.
+        """
+        parts = self.parts(layer, table)
+        if not parts:
+            self.write_version(rows, layer, table)
+            return
+        path = self.path(layer, table)
+        self._versions[path] = parts = sinks.add_upserts(self.spark, rows, path, key, parts)
+        if len(parts) > sinks.MOST_UPSERTS:
+            self.write_version(sinks.read_parts(self.spark, parts), layer, table)
 
     def exists(self, layer: str, table: str) -> bool:
         return read_if_written(self.spark, self.path(layer, table)) is not None
@@ -123,6 +143,13 @@ class Warehouse:
         self.ledger.mark_all(staged_batches)
         self._processed.clear()
 
+    def mark_batches(self, load_times: dict[str, list]) -> None:
+        """Commit batches, known by their load times, to the ledger."""
+        self.ledger.add([(table, t) for table, times in load_times.items() for t in times])
+        for table, times in load_times.items():
+            known = self.processed_batches(table)
+            self._processed["rows"][table] = known + [t for t in times if t not in known]
+
     def staged(self, table: str) -> DataFrame:
         """A staging table with its processed flags applied from the ledger.
 
