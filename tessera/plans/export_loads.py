@@ -44,13 +44,28 @@ CONTENT = {
 }
 
 
+def read_array(spark: SparkSession, path: str, fields: str) -> DataFrame:
+    """Records of a JSON array, and in ``_corrupt_record`` the text of those that cannot be read.
+
+    An array whose lines hold whole records is read in parts, by many tasks; it
+    may go on from one part file to the next. Any other layout is read whole.
+    """
+    lines = spark.read.text(path).select(F.btrim("value", F.lit(" \t,[]")).alias("line")).where("line <> ''")
+    if not lines.where(~(F.col("line").startswith("{") & F.col("line").endswith("}"))).isEmpty():
+        return spark.read.schema(f"{fields}, {CORRUPT} string").json(path, multiLine=True, columnNameOfCorruptRecord=CORRUPT)
+    texts = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), "array<string>")
+    records = lines.select("line", F.explode_outer(texts).alias("text")).select(F.coalesce("text", "line").alias("text"))
+    return records.select(F.from_json("text", f"{fields}, {CORRUPT} string", {"columnNameOfCorruptRecord": CORRUPT}).alias("r")).select("r.*")
+
+
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """All fields of a source, and in ``_corrupt_record`` the text of records that cannot be read."""
     path = f"{folder.rstrip('/')}/{name}"
     if name in TABLES:
         return read_csv_text(spark, path, CORRUPT)
-    fields = DOCUMENTS.get(name) or RESPONSES[name]
-    return spark.read.schema(f"{fields}, {CORRUPT} string").json(path, multiLine=name in RESPONSES, columnNameOfCorruptRecord=CORRUPT)
+    if name in RESPONSES:
+        return read_array(spark, path, RESPONSES[name])
+    return spark.read.schema(f"{DOCUMENTS[name]}, {CORRUPT} string").json(path, columnNameOfCorruptRecord=CORRUPT)
 
 
 def load_collections(spark: SparkSession, paths: dict[str, str], load_ts: dt.datetime, target: str | None = None) -> DataFrame:

@@ -26,3 +26,17 @@ def test_exports_are_staged_whole_and_unreadable_records_are_kept_apart(spark, t
     wh = export_loads.Warehouse(spark, target)
     assert wh.read_version("staging", "delivery").first()["rating"] == 9
     assert wh.read_version("staging", "quarantine_restaurant_docs").count() == wh.read_version("staging", "quarantine_chats").count() == 1
+
+
+def test_an_array_with_a_record_per_line_is_read_by_several_tasks(spark, tmp_path):
+    record = '{"_id": "k%d", "name": "a ],[ {\\n} %d"}'
+    for k, lines in enumerate((["[" + record % (0, 0), "," + record % (1, 1)], [", " + record % (2, 2) + "," + record % (3, 3)], [",{\"_id\": 4, \"name\": broken}", "]"])):
+        (tmp_path / f"part-{k}").write_text("\n".join(lines), encoding="utf-8")
+    read = export_loads.read_array(spark, str(tmp_path), export_loads.RESPONSES["courier"]).cache()
+    assert {r["_id"]: r["name"] for r in read.where("_corrupt_record is null").collect()} == {f"k{k}": f"a ],[ {{\n}} {k}" for k in range(4)}
+    assert [r[0] for r in read.where("_corrupt_record is not null").select("_corrupt_record").collect()] == ['{"_id": 4, "name": broken}']
+
+    whole = tmp_path / "whole"
+    whole.mkdir()
+    (whole / "part").write_text(json.dumps([{"_id": "k1", "name": "x"}, {"_id": "k2", "name": None}], indent=2))
+    assert {r["_id"]: r["name"] for r in export_loads.read_array(spark, str(whole), export_loads.RESPONSES["courier"]).collect()} == {"k1": "x", "k2": None}
