@@ -147,8 +147,11 @@ def message_archive(tables: dict[str, DataFrame]) -> DataFrame:
     """Every message with the names behind its keys, from vault tables named as their functions here.
 
     Groups get their title and owner before they meet the messages, so the
-    busiest group's messages are joined to one small table.
+    busiest group's messages are joined to one small table. Messages without a
+    recipient or group are joined under keys of their own, which match nothing:
+    under a common one they would all be read by one task.
     """
+    own = F.concat(F.lit("none-"), "hk_msg_id")
     names = tables["sat_person"].dropDuplicates(["hk_person_id"]).select("hk_person_id", "name")
     owners = tables["link_group_owner"].dropDuplicates(["hk_group_id"]).select("hk_group_id", "hk_person_id").join(names, "hk_person_id")
     groups = tables["hub_groups"].select("hk_group_id", "group_id").join(
@@ -158,8 +161,9 @@ def message_archive(tables: dict[str, DataFrame]) -> DataFrame:
         tables["sat_message"].dropDuplicates(["hk_msg_id"]).select("hk_msg_id", "text_msg", "msg_from", "msg_to"), "hk_msg_id", "left").join(
         tables["link_group_message"].dropDuplicates(["hk_msg_id"]).select("hk_msg_id", "hk_group_id"), "hk_msg_id", "left")
     for role, person in (("author", "msg_from"), ("recipient", "msg_to")):
-        messages = messages.withColumn("hk_person_id", hash_key(messages, person)).join(names, "hk_person_id", "left").drop(
+        known = F.when(F.col(person).isNotNull(), hash_key(messages, person))
+        messages = messages.withColumn("hk_person_id", F.coalesce(known, own)).join(names, "hk_person_id", "left").drop(
             "hk_person_id").withColumnsRenamed({"name": f"{role}_name", person: f"{role}_id"})
-    return messages.join(groups, "hk_group_id", "left").select(
+    return messages.withColumn("hk_group_id", F.coalesce("hk_group_id", own)).join(groups, "hk_group_id", "left").select(
         "msg_id", "msg_time", "author_id", "author_name", "recipient_id", "recipient_name", "group_id", "group_title", "owner_name",
         F.col("text_msg").alias("text"))
