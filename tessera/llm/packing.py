@@ -28,8 +28,10 @@ from tessera.llm.store import Workspace
 
 # How the vocabulary's tokens are bounded: contractions, letters, digits, other marks, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 600_000
+CACHED_WORDS = 100_000
 TEXTS_AT_ONCE = 500
+# Characters split into words at once; longer texts are cut, so memory does not grow with the longest text.
+CHARACTERS_AT_ONCE = 1 << 18
 NNLS_ROUNDS = 300
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
@@ -52,6 +54,7 @@ class Tokenizer:
         byte = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
         self.special = {t["content"]: t["id"] for t in read["added_tokens"]}
         self.special_names = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
+        self.single_space = re.compile(r"(?<=\S) (?=\S)")
         table = {bytes(map(byte.__getitem__, t)): i for t, i in read["model"]["vocab"].items() if t not in self.special}
         self.encoding = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
         self.sizes = np.zeros(max(table.values()) + 1, np.int64)
@@ -77,7 +80,40 @@ class Tokenizer:
         for word, end in zip(plain, (4 * ends).tolist(), strict=True):
             self.known[word], at = data[at:end], end
 
+    def parts(self, text: str) -> Iterator[str]:
+        """Parts of a long text that can be tokenised alone: each but the first starts with a single space."""
+        at = 0
+        # A special token's name may hold spaces, so a text with one stays whole.
+        while len(text) - at > CHARACTERS_AT_ONCE and not (at == 0 and self.special_names.search(text)):
+            space = self.single_space.search(text, at + CHARACTERS_AT_ONCE)
+            if not space:
+                break
+            yield text[at : space.start()]
+            at = space.start()
+        yield text[at:]
+
     def encode(self, texts: list[str]) -> list[bytes]:
+        out: list[list[bytes]] = [[] for _ in texts]
+        owners: list[int] = []
+        group: list[str] = []
+        size = 0
+
+        def flush() -> None:
+            for k, ids in zip(owners, self.encode_parts(group), strict=True):
+                out[k].append(ids)
+
+        for k, text in enumerate(texts):
+            for part in self.parts(text):
+                owners.append(k)
+                group.append(part)
+                size += len(part)
+                if size >= CHARACTERS_AT_ONCE:
+                    flush()
+                    owners, group, size = [], [], 0
+        flush()
+        return [b"".join(ids) for ids in out]
+
+    def encode_parts(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " \n").split(" ") for t in texts]
         used = set().union(*split)
         if len(self.known) > CACHED_WORDS:

@@ -73,6 +73,19 @@ def test_pieces_are_the_tokens_of_the_tokenizer_and_fill_sequences(documents, te
     assert len(filled) <= 1.05 * sum(map(len, ids)) / 64 + 1
 
 
+def test_a_long_text_is_tokenised_in_parts_with_the_same_tokens():
+    vocabulary = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    # Made-up words, all different, with runs of white space and line ends between some of them.
+    words = [f"{i:x}{' ' * (i % 97 == 0)}{chr(10) * (i % 31 == 0)}" for i in range(300_000)]
+    texts = ["short one", " ".join(words), "", "<|endoftext|> " + " ".join(words[:60_000]), "x" * 300_000 + " y"]
+    ours = packing.Tokenizer(vocabulary)
+    expected = Tokenizer.from_file(vocabulary)
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in ours.encode(texts[:4])]
+    assert got == [expected.encode(t, add_special_tokens=False).ids for t in texts[:4]]
+    assert "".join(ours.parts(texts[4])) == texts[4]
+    assert len(ours.known) < 200_000
+
+
 def without_repeated_runs(texts):
     """Lines outside all windows of 2, 4, 8 and 16 lines with enough text that stood earlier."""
     seen, left = set(), {}
