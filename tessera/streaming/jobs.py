@@ -76,14 +76,16 @@ def staged_log_rows(spark: SparkSession, target: str) -> DataFrame:
 
 def stage_order_documents(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, target: str,
                           max_files: int | None = None) -> None:
-    """Flatten each new order document into ``<target>/orders`` with its child rows."""
+    """Flatten each new order document into ``<target>/orders`` with its child rows.
+
+    Each table is made from the batch's files, not from a cached batch, whose
+    partitions hold whole documents in memory at several times their size.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         _write_batch(documents.flatten_documents(batch), f"{target}/orders", batch_id)
         _write_batch(documents.explode_ordered_dishes(batch), f"{target}/ordered_dish", batch_id)
         _write_batch(documents.explode_statuses(batch), f"{target}/statuses", batch_id)
-        batch.unpersist()
 
     _run(_source(spark, source, schema, max_files), checkpoint, handle, "order_document_staging")
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import read_table
 from tessera.streaming import jobs
 
 CHAT_SCHEMA = "msg_id bigint, msg_time string, msg_from bigint, msg_to bigint, text_message string, msg_group_id bigint"
@@ -63,3 +64,13 @@ def test_replayed_batch_overwrites_its_partition(spark, tmp_path):
     jobs._write_batch(df, out, 7)
     jobs._write_batch(df, out, 7)
     assert spark.read.parquet(out).count() == 3
+
+
+def test_document_batches_are_not_held_in_memory(spark, small, tmp_path, monkeypatch):
+    docs = read_table(spark, small, "order_docs").limit(50)
+    docs.write.parquet(f"{tmp_path}/in")
+    held = []
+    monkeypatch.setattr(type(docs), "persist", lambda df, *_: held.append(df) or df)
+    jobs.stage_order_documents(spark, f"{tmp_path}/in", docs.schema, f"{tmp_path}/checkpoint", f"{tmp_path}/staging")
+    assert not held
+    assert spark.read.parquet(f"{tmp_path}/staging/orders").count() == 50
