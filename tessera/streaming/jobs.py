@@ -99,12 +99,10 @@ def stage_collection(spark: SparkSession, name: str, source: str, schema: T.Stru
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         _write_batch(documents.flatten_documents(batch), f"{target}/{name}", batch_id)
         for field, explode in documents.CHILD_TABLES[name].items():
             _write_batch(explode(batch), f"{target}/{name}_{field}", batch_id)
         marks.advance(DOCUMENT_SOURCE, loaded_document_watermark(batch))
-        batch.unpersist()
 
     _run(_source(spark, source, schema, max_files), checkpoint, handle, f"{name}_staging")
 

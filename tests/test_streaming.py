@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tessera.operators.watermarks import DOCUMENT_SOURCE, WatermarkStore
 from tessera.sources.tables import read_table
 from tessera.streaming import jobs
 
@@ -72,5 +73,9 @@ def test_document_batches_are_not_held_in_memory(spark, small, tmp_path, monkeyp
     held = []
     monkeypatch.setattr(type(docs), "persist", lambda df, *_: held.append(df) or df)
     jobs.stage_order_documents(spark, f"{tmp_path}/in", docs.schema, f"{tmp_path}/checkpoint", f"{tmp_path}/staging")
+    marks = WatermarkStore(spark, f"{tmp_path}/marks")
+    jobs.stage_collection(spark, "orders", f"{tmp_path}/in", docs.schema, f"{tmp_path}/checkpoint2", f"{tmp_path}/collections", marks)
     assert not held
-    assert spark.read.parquet(f"{tmp_path}/staging/orders").count() == 50
+    for path in ("staging", "collections"):
+        assert spark.read.parquet(f"{tmp_path}/{path}/orders").count() == 50
+    assert marks.get(DOCUMENT_SOURCE) is not None
